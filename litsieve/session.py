@@ -17,11 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_WORK: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "litsieve") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "litsieve",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session configured the way the jobs expect: UTC, AQE on, no web UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM; in a
+    local session the driver also runs every task.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

@@ -91,7 +91,10 @@ def decision_writes(events: DataFrame) -> DataFrame:
     v1 = _first_value(1)
     has_reason = v1.isNotNull() & (strip_edges(v1) != F.lit(""))
     act = F.col("action")
-    w = lambda f, v: F.struct(F.lit(f).alias("field"), v.alias("value"))
+
+    def w(f: str, v: Column) -> Column:
+        return F.struct(F.lit(f).alias("field"), v.alias("value"))
+
     inc, exc = F.lit("Include"), F.lit("Exclude")
     writes = (
         F.when((act == "initial_decision") & (v0 == "include"), F.array(w("initial_decision", inc)))

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litsieve.llm import bpe, wavelet
+from litsieve.llm import bpe, languages, passages, quality, ratio_rules, sharding, tiling, trie_model, wavelet
 from litsieve.llm.near_duplicates import near_duplicate_groups
-from litsieve.session import fresh_dir
+from litsieve.session import cut_lineage, fresh_dir
 
 END_ID = 2
+GOOD = 0.3  # least quality score of an accepted document
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids and decoded text of every document, as digests."""
     tokenizer = bpe.default_tokenizer()
@@ -38,3 +44,60 @@ def wavelet_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies over 4-word shingles, and the one that stays."""
     return near_duplicate_groups(_table(spark, folder, "documents"), width=4)
+
+
+def language_mixtures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and language proportions; a quarter of the documents is held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    found = languages.infer(docs, languages.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without long passages that a document before it holds, and where those are."""
+    return passages.remove_repeats(_table(spark, folder, "documents"), report=True)
+
+
+def likelihood_ratio_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, likelihood ratio and verdict of every document; good labelled documents are the target."""
+    docs = _table(spark, folder, "documents")
+    trusted = _table(spark, folder, "labels").where("quality = 1")
+    return ratio_rules.apply_rules(docs, ratio_rules.learn_ratio(docs, trusted))
+
+
+def trie_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document by a model of four fifths of them."""
+    held_out = F.coalesce(_fold(5) == 1, F.lit(False))
+    scored = trie_model.trie_scores(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items every document holds, and how far it covers them."""
+    found = tiling.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+
+
+def splitter_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of near-equal bytes."""
+    placed = sharding.assign_shards(_table(spark, folder, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.QualityModel:
+    """The classifier, fitted on the labelled documents outside the held-out fifth."""
+    return quality.fit(quality.document_statistics(docs), _quality_labels(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and verdict of every document; a fifth of the labels is held out."""
+    stats = cut_lineage(quality.document_statistics(_table(spark, folder, "documents")))
+    scored = quality.score_statistics(stats, quality.fit(stats, _quality_labels(spark, folder)))
+    return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))

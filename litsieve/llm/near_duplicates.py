@@ -12,8 +12,13 @@ their full shingle sets.
 
 Large groups: equal sets are first reduced to one representative.  A bucket's
 members are then compared with one of them, the pivot, instead of with each
-other; only members that are still in different components afterwards are
-compared in full, because links inside a component change nothing.
+other: first the smallest id, then the member with the most common shingles,
+which stands in the middle of its group.  Links inside a component change
+nothing, so only buckets that still hold several components need more.  There,
+a pair can reach the threshold only with enough common shingles, or with shared
+rare ones; the first are few after the pivots, and the second are found by
+joining on the rare shingles, each of which at most ``RARE`` documents hold.
+Both bounds are exact.
 
 Defined results: null, empty and blank texts have an empty set and are linked
 with nothing; rows that share an id count as one document; a row without an id
@@ -26,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -35,7 +40,7 @@ from litsieve.llm.text_blocks import Block, blocks, mix, windows, words
 from litsieve.session import cut_lineage
 
 HASHES, CHUNKS, RADIUS = 32, 8, 15
-PIVOT_ROUNDS = 2
+RARE = 16
 _SLICE = 1 << 14
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -178,20 +183,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     suspects = keyed.select("id").distinct()
     sets = cut_lineage(_full_sets(texts.join(suspects, "id", "left_semi"), width).dropDuplicates(["id", "codes"]))
     labels = kept.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    links = tested = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        open_rows = _open(keyed, labels)
-        pairs = _with_pivot(open_rows, turn) if turn < PIVOT_ROUNDS else _all_across(open_rows)
-        pairs = _within_radius(pairs, percent)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs)
-        if pairs.isEmpty():
-            continue
-        found = cut_lineage(_confirmed(pairs, sets, percent))
-        tested = pairs if tested is None else tested.union(pairs)
-        links = found if links is None else links.union(found)
-        if not found.isEmpty():
+    links = _confirmed(_within_radius(_with_pivot(_open(keyed, labels), -F.col("id")), percent), sets, percent)
+    labels = cut_lineage(connected_components(links := cut_lineage(links)))
+    rows = cut_lineage(_open(keyed, labels))
+    if not rows.isEmpty():
+        rare = cut_lineage(_rare_shingles(sets.join(rows.select("id").distinct(), "id")))
+        counts = rare.groupBy("id").agg(F.count("*").alias("rare"))
+        keyed = rows.drop("component").join(counts, "id", "left").withColumn(
+            "common", F.col("n") - F.coalesce("rare", F.lit(0))).drop("rare")
+        keyed = cut_lineage(keyed)
+        middle = F.struct(F.col("common") / F.col("n"), -F.col("id"))
+        more = _confirmed(_within_radius(_with_pivot(_open(keyed, labels), middle), percent), sets, percent)
+        links = cut_lineage(links.union(more))
+        labels = cut_lineage(connected_components(links))
+        last = cut_lineage(_possible_pairs(_open(keyed, labels), rare, percent))
+        if not last.isEmpty():
+            links = links.union(_confirmed(last, sets, percent))
             labels = cut_lineage(connected_components(links))
     joined = kept.join(labels, kept["id"] == labels["node"], "left").select(
         *equal, F.coalesce("component", "id").alias("component"))
@@ -217,20 +224,49 @@ def _open(keyed: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(several.where("low < high").select("key"), "key")
 
 
-def _with_pivot(rows: DataFrame, turn: int) -> DataFrame:
-    """Each row with one member of its bucket that is in another component."""
-    order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-    pivot = rows.groupBy("key").agg(F.min_by(F.struct("id", "n", "signature", "component"), order).alias("p"))
+def _with_pivot(rows: DataFrame, order: Column) -> DataFrame:
+    """Each row with its bucket's member of the highest ``order``, if that is in another component."""
+    pivot = rows.groupBy("key").agg(F.max_by(F.struct("id", "n", "signature", "component"), order).alias("p"))
     return rows.join(pivot, "key").where("component <> p.component").select(
         F.col("id").alias("a"), F.col("p.id").alias("b"), "n", F.col("p.n").alias("m"), "signature",
         F.col("p.signature").alias("other"))
 
 
-def _all_across(rows: DataFrame) -> DataFrame:
-    """All pairs of a bucket between different components."""
-    return rows.alias("x").join(rows.alias("y"), "key").where("x.component < y.component").select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m"),
-        F.col("x.signature").alias("signature"), F.col("y.signature").alias("other"))
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """``code, id, holders`` of the shingles that at most ``RARE`` of these documents hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, codes = batch.column(0), batch.column(1)
+            for at in range(0, len(ids), 256):
+                part = [np.frombuffer(c.as_buffer(), dtype=np.int64) for c in codes.slice(at, 256)]
+                rows = np.repeat(np.arange(at, at + len(part)), [len(c) for c in part])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)), ids.take(pa.array(rows))], ["code", "id"])
+
+    rows = sets.select("id", "codes").mapInArrow(run, StructType([StructField("code", LongType()), sets.schema["id"]]))
+    few = rows.groupBy("code").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
+    return rows.join(few, "code")
+
+
+def _possible_pairs(rows: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: pairs between components whose shared shingles could reach the threshold.
+
+    Of two sets of sizes n and m, at least ``percent * (n + m) / (100 + percent)``
+    shingles must be shared: common ones, of which each has a number, or rare ones.
+    """
+    enough = f"{100 + percent} * (least(x.common, y.common) + {{}}) >= {percent} * (x.n + y.n)"
+    facts = rows.select("id", "n", "common", "component").distinct()
+    shared = rare.where("holders > 1").join(facts.select("id", "component"), "id")
+    pairs = shared.alias("x").join(shared.alias("y"), "code").where("x.component < y.component").groupBy(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count("*").alias("both"))
+    by_rare = pairs.join(facts.alias("x"), F.col("a") == F.col("x.id")).join(
+        facts.alias("y"), F.col("b") == F.col("y.id")).where(enough.format("both")).select("a", "b")
+    full = rows.where(f"100 * common >= {percent} * n").drop("low", "high")
+    several = full.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    full = full.join(several.where("low < high").select("key"), "key")
+    by_common = full.alias("x").join(full.alias("y"), "key").where("x.component < y.component").where(
+        enough.format(0)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    return by_rare.union(by_common).distinct()
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",

@@ -67,3 +67,24 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
+
+
+def test_large_group_of_unequal_copies(spark):
+    """Copies of one text, made here by replacing words: some stay close to it, some only to each other."""
+    rng = random.Random(9)
+    start = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    rows = []
+    for i in range(150):
+        text = list(start)
+        for _ in range(rng.choice([1, 4, 7, 9, 12])):
+            text[rng.randrange(len(text))] = rng.choice(["the", "of", "and", f"w{rng.randrange(10**6)}"])
+        rows.append((i * 2, " ".join(text)))
+        if i % 10 == 0:
+            text[rng.randrange(len(text))] = "again"
+            rows.append((i * 2 + 1, " ".join(text)))
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r[0]: (r[1], r[2], r[3]) for r in near_duplicate_groups(docs, 4).collect()}
+    want = _brute(rows, 4)
+    assert len({c for _, c, _ in want.values()}) > 10
+    assert got == want

@@ -9,7 +9,8 @@ Chunks are compared by 64-bit digests of their words.
 For each digest the smallest document id is its first holder.  In every other
 document, runs of such chunks that cover at least ``MIN_WORDS`` words are
 removed.  A repeated passage of over 50 words loses about four words at each
-end, so it is caught with a margin; shared headings and short lines stay.
+end, so it is caught with a margin; shared headings and short lines stay.  A
+word or two next to a passage may go with it if it forms a chunk seen before.
 
 Chunk rows are grouped with partial aggregation, and the join that follows can
 split a frequent digest.  A document's own text is read once more at the end.

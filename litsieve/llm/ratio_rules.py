@@ -26,18 +26,20 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 from litsieve.llm.measures import duplicate_lines, repeated_words, symbols, word_chars
 from litsieve.llm.text_blocks import Block, Words, blocks, mix, per_document, words
 
-BUCKETS = 1 << 16
+BUCKET_BITS = 16
+BUCKETS = 1 << BUCKET_BITS
 TRUSTED_SAMPLE = 50_000
 THRESHOLD = -0.2
+PRIOR = 20.0
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 
 def _ngrams(found: Words) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of each word, and of each word with the next (-1 at a document's end)."""
-    one = (found.code >> np.uint64(48)).astype(np.int64)
+    one = (found.code >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     two = np.full(len(one), -1)
-    two[:-1] = (mix(found.code[:-1] * np.uint64(3) + found.code[1:]) >> np.uint64(48)).astype(np.int64)
+    two[:-1] = (mix(found.code[:-1] * np.uint64(3) + found.code[1:]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     two[found.first[1:][found.first[1:] > 0] - 1] = -1
     return one, two
 
@@ -66,12 +68,20 @@ def learn_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
 
     counts = rows.mapInArrow(run, "cell long, raw long, good long").groupBy("cell").agg(
         F.sum("raw").alias("raw"), F.sum("good").alias("good")).toArrow()  # one row for each bucket
-    raw, good = np.ones(BUCKETS), np.ones(BUCKETS)
-    raw[counts["cell"].to_numpy()] += counts["raw"].to_numpy()
-    good[counts["cell"].to_numpy()] += counts["good"].to_numpy()
-    if good.sum() == BUCKETS:
-        return np.zeros(BUCKETS)
-    return np.log(good / good.sum()) - np.log(raw / raw.sum())
+    raw, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    raw[counts["cell"].to_numpy()] = counts["raw"].to_numpy()
+    good[counts["cell"].to_numpy()] = counts["good"].to_numpy()
+    return log_ratio(raw, good)
+
+
+def log_ratio(raw: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Log of trusted over raw probability, smoothed so that rare buckets say little.
+
+    Both multinomials get ``PRIOR`` raw n-grams in each bucket, so a bucket must
+    be frequent in one and not in the other to weigh.
+    """
+    share = good.sum() / max(raw.sum(), 1)
+    return np.log((good + PRIOR * share) / ((raw + PRIOR) * share)) if share else np.zeros(BUCKETS)
 
 
 def ratio_scores(found: Words, ratio: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ def test_planted_passages_are_removed_once(spark):
         middle = " ".join(passage.split()[20:-20])
         for i in ids[1:]:
             assert middle not in got[i]["text"]
-            assert got[i]["first_seen_in"] == ids[:1]
+            assert ids[0] in got[i]["first_seen_in"]
             assert got[i]["removed_words"] == len(before[i].split()) - len(got[i]["text"].split())
             assert got[i]["text"].startswith(heading)
     for i, text_before, _ in [*clean, *rows[:3]]:

@@ -264,8 +264,10 @@ def _possible_pairs(rows: DataFrame, rare: DataFrame, percent: int) -> DataFrame
     full = rows.where(f"100 * common >= {percent} * n").drop("low", "high")
     several = full.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     full = full.join(several.where("low < high").select("key"), "key")
+    full = cut_lineage(full.join(full.groupBy("id").agg(F.collect_set("key").alias("keys")), "id"))
+    # A pair that shares several buckets comes from the first of them only.
     by_common = full.alias("x").join(full.alias("y"), "key").where("x.component < y.component").where(
-        enough.format(0)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        enough.format(0)).where("key = array_min(array_intersect(x.keys, y.keys))").select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     return by_rare.union(by_common).distinct()
 
 

@@ -19,12 +19,16 @@ empty table gives an empty table; other columns are not read.
 
 from __future__ import annotations
 
+import json
 import struct
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +36,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from litsieve.llm.text_blocks import blocks
 
-SHARD_TOKENS = 1 << 22
-WORD_CACHE_ENTRIES = 1_000_000
+SHARD_TOKENS = 1 << 20
+PIECE_CACHE_ENTRIES = 800_000
 _MAGIC = b"WMX1"
 _HEAD = struct.Struct("<4sIQQ")  # magic, planes, tokens, documents
 
@@ -145,31 +149,50 @@ def _bits_of(plane: np.ndarray, n: int) -> np.ndarray:
     return np.unpackbits(plane.view(np.uint8), count=n, bitorder="little").view(bool)
 
 
-class LibraryWords(dict):
-    """Ids of words as the tokenizers library gives them, each distinct word encoded once.
+class LibraryPieces(dict):
+    """Ids of pre-tokenised pieces as the tokenizers library gives them, each distinct piece encoded once.
 
-    Valid for tokenizers that drop white space, whose ids never depend on it.
+    A text is split by the tokenizer file's own pattern after its own
+    normalisation.  Texts that contain a special token go to the library whole.
     """
 
     def __init__(self, spec: str) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
-        self._library = Tokenizer.from_str(spec)
-        self._library.no_padding()
-        self._library.no_truncation()
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+        rules = json.loads(spec)
+        self.library = Tokenizer.from_str(spec)
+        self.library.no_padding()
+        self.library.no_truncation()
+        self._split = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self._special = [t["content"] for t in rules["added_tokens"]]
+
+    def _pieces(self, text: str) -> list[str]:
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        return self._split(text.lower())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
-        if len(self) > WORD_CACHE_ENTRIES:
+        if len(self) > PIECE_CACHE_ENTRIES:
             self.clear()
-        split = [text.split() for text in texts]
-        new = list({word for found in split for word in found if word not in self})
+        split = [None if any(s in text for s in self._special) else self._pieces(text) for text in texts]
+        new = list({piece for found in split for piece in found or () if piece not in self})
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            coded = self._library.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.update((w, np.array(c.ids, dtype=np.uint32).tobytes()) for w, c in zip(part, coded))
-        return [b"".join(map(self.__getitem__, found)) for found in split]
+            self.update(zip(part, self._whole(part)))
+        return [self._whole([text])[0] if found is None else b"".join(map(self.__getitem__, found))
+                for text, found in zip(texts, split)]
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        coded = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(c.ids, dtype=np.uint32).tobytes() for c in coded]
+
+
+@lru_cache(maxsize=1)
+def _library(spec: str) -> LibraryPieces:
+    """One encoder for all tasks of a Python worker, which meet many pieces again."""
+    return LibraryPieces(spec)
 
 
 def write_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, id_col: str = "doc_id",
@@ -187,8 +210,8 @@ def write_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, i
     schema = f"part int, before long, n_tokens long, ids array<{kind}>, file binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, part, before = LibraryWords(spec), TaskContext.get().partitionId(), 0
-        planes = max(end_id, library._library.get_vocab_size() - 1).bit_length()
+        library, part, before = _library(spec), TaskContext.get().partitionId(), 0
+        planes = max(end_id, library.library.get_vocab_size() - 1).bit_length()
 
         def shard(names: list[pa.Array], texts: list[bytes]) -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(texts), dtype=np.uint32)
@@ -203,7 +226,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, i
         for batch in batches:
             for block in blocks(batch.column(1)):
                 data, edges = block.data.tobytes(), block.edges
-                coded = [c + end for c in library.encode([data[a:b] for a, b in zip(edges[:-1], edges[1:])])]
+                coded = [c + end for c in library.encode([data[a:b].decode() for a, b in zip(edges[:-1], edges[1:])])]
                 names.append(batch.column(0).slice(block.first, len(block)))
                 texts += coded
                 size += sum(map(len, coded)) // 4

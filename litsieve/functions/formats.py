@@ -280,6 +280,7 @@ def bibtex_records(body: str) -> list[dict]:
 
 def csv_records(body: str) -> list[dict]:
     """Header CSV with quoted fields; every data row must match the header."""
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as its file
     reader = csv.reader(io.StringIO(body, newline=""), strict=True)
     try:
         rows = list(reader)

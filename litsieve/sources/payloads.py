@@ -18,9 +18,11 @@ payloads of its own format.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ from litsieve.functions import formats as FMT
 from litsieve.functions.dates import month_number
 from litsieve.functions.text import strip_edges
 
+# Tasks get this module's functions by value, so workers need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOKEN_SCHEMA = (
     "payload_id long, source string, file_name string, rec_no int, "
     "fields map<string, array<string>>, reason string"
@@ -37,16 +42,17 @@ DOI_PREFIX = "https://doi.org/"
 
 
 def _tokenize_batches(fmt: str, lenient: bool):
+    """Yields the records of one file at a time, so that a batch of files never adds up in memory."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for pid, src, name, body in zip(pdf["payload_id"], pdf["source"], pdf["file_name"], pdf["body"]):
+                rows = []
                 records, reason = _tokenize_one(fmt, body or "", lenient)
                 if reason is not None:
                     rows.append((pid, src, name, None, None, reason))
                 for n, rec in enumerate(records):
                     rows.append((pid, src, name, n, rec, None))
-            yield pd.DataFrame(rows, columns=["payload_id", "source", "file_name", "rec_no", "fields", "reason"])
+                yield pd.DataFrame(rows, columns=["payload_id", "source", "file_name", "rec_no", "fields", "reason"])
 
     return run
 
@@ -122,6 +128,11 @@ def single_line(c: Column) -> Column:
 
 # -------------------------------------------------------------------- readers
 
+def _after(text: Column, length: int) -> Column:
+    """A text without its first ``length`` characters."""
+    return F.substr(text, F.lit(length + 1))
+
+
 def read_dblp(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """DBLP XML dumps: one row per record element, and the rejected files."""
     tokens = tokenize(payloads, "dblp_xml")
@@ -132,9 +143,9 @@ def read_dblp(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
         joined("author", "; ").alias("authors"),
         joined("ee", " ; ").alias("link"),
         F.coalesce(
-            F.try_element_at(
+            _after(F.try_element_at(
                 F.filter(values("ee"), lambda e: e.startswith(DOI_PREFIX)), F.lit(-1)
-            ).substr(F.lit(len(DOI_PREFIX) + 1), F.lit(1 << 20)),
+            ), len(DOI_PREFIX)),
             F.lit(""),
         ).alias("doi"),
         F.expr("try_cast(try_element_at(fields['year'], 1) AS INT)").alias("year"),

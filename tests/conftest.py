@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -23,10 +22,6 @@ def data_dir(scale: str = "sf0.01") -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="litsieve-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 

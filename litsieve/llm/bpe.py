@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from litsieve.llm.text_blocks import blocks
 
-WORD_CACHE_ENTRIES = 1_000_000
+WORD_CACHE_ENTRIES = 500_000
 DECODE_ROWS = 512
 
 

@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 _WINDOW = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 5
 _MASK = (1 << 64) - 1

@@ -37,7 +37,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from litsieve.llm.text_blocks import blocks
 
 SHARD_TOKENS = 1 << 20
-PIECE_CACHE_ENTRIES = 800_000
+CACHE_ENTRIES = 400_000
 _MAGIC = b"WMX1"
 _HEAD = struct.Struct("<4sIQQ")  # magic, planes, tokens, documents
 
@@ -149,11 +149,12 @@ def _bits_of(plane: np.ndarray, n: int) -> np.ndarray:
     return np.unpackbits(plane.view(np.uint8), count=n, bitorder="little").view(bool)
 
 
-class LibraryPieces(dict):
-    """Ids of pre-tokenised pieces as the tokenizers library gives them, each distinct piece encoded once.
+class LibraryWords(dict):
+    """Ids of words as the tokenizers library gives them, each distinct piece encoded once.
 
-    A text is split by the tokenizer file's own pattern after its own
-    normalisation.  Texts that contain a special token go to the library whole.
+    A word new to the cache is split into pieces by the tokenizer file's own
+    pattern, after its own normalisation; only new pieces go to the library.
+    Texts that contain a special token go to the library whole.
     """
 
     def __init__(self, spec: str) -> None:
@@ -165,23 +166,29 @@ class LibraryPieces(dict):
         self.library.no_padding()
         self.library.no_truncation()
         self._split = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self._special = [t["content"] for t in rules["added_tokens"]]
+        self._special = [t["content"].encode() for t in rules["added_tokens"]]
+        self._known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self._split(text.lower())
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
-        if len(self) > PIECE_CACHE_ENTRIES:
+        if len(self) > CACHE_ENTRIES:
             self.clear()
-        split = [None if any(s in text for s in self._special) else self._pieces(text) for text in texts]
-        new = list({piece for found in split for piece in found or () if piece not in self})
+        if len(self._known) > CACHE_ENTRIES:
+            self._known.clear()
+        split = [None if any(s in text for s in self._special) else text.split() for text in texts]
+        words = {word for found in split for word in found or ()}.difference(self)
+        pieces = {word: self._pieces(word.decode()) for word in words}
+        new = list({piece for found in pieces.values() for piece in found}.difference(self._known))
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            self.update(zip(part, self._whole(part)))
-        return [self._whole([text])[0] if found is None else b"".join(map(self.__getitem__, found))
+            self._known.update(zip(part, self._whole(part)))
+        self.update((word, b"".join(map(self._known.__getitem__, found))) for word, found in pieces.items())
+        return [self._whole([text.decode()])[0] if found is None else b"".join(map(self.__getitem__, found))
                 for text, found in zip(texts, split)]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -190,9 +197,9 @@ class LibraryPieces(dict):
 
 
 @lru_cache(maxsize=1)
-def _library(spec: str) -> LibraryPieces:
+def _library(spec: str) -> LibraryWords:
     """One encoder for all tasks of a Python worker, which meet many pieces again."""
-    return LibraryPieces(spec)
+    return LibraryWords(spec)
 
 
 def write_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, id_col: str = "doc_id",
@@ -226,7 +233,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, i
         for batch in batches:
             for block in blocks(batch.column(1)):
                 data, edges = block.data.tobytes(), block.edges
-                coded = [c + end for c in library.encode([data[a:b].decode() for a, b in zip(edges[:-1], edges[1:])])]
+                coded = [c + end for c in library.encode([data[a:b] for a, b in zip(edges[:-1], edges[1:])])]
                 names.append(batch.column(0).slice(block.first, len(block)))
                 texts += coded
                 size += sum(map(len, coded)) // 4

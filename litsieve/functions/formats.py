@@ -153,6 +153,27 @@ def solr_records(body: str) -> list[dict]:
     return out
 
 
+def pubmed_records(body: str) -> list[dict]:
+    """Articles of a PubMed set.  Identifiers of cited works lie deeper and are not read."""
+    out = []
+    for el in parse_xml(body).iter("PubmedArticle"):
+        article = "MedlineCitation/Article"
+        issued = f"{article}/Journal/JournalIssue/PubDate"
+        ids = el.findall("PubmedData/ArticleIdList/ArticleId")
+        authors = el.findall(f"{article}/AuthorList/Author")
+        names = [_text(a.find("LastName")) or _text(a.find("CollectiveName")) for a in authors]
+        out.append({
+            "pmid": _texts(el, "MedlineCitation/PMID"),
+            "title": _texts(el, f"{article}/ArticleTitle"),
+            "abstract": _texts(el, f"{article}/Abstract/AbstractText"),
+            "author": [name for name in names if name],
+            "keyword": _texts(el, "MedlineCitation/KeywordList/Keyword"),
+            "doi": [_text(e) for e in ids if e.get("IdType") == "doi"],
+            **{part: _texts(el, f"{issued}/{part}") for part in ("Year", "Month", "Day", "MedlineDate")},
+        })
+    return out
+
+
 # ------------------------------------------------------------------------ RIS
 
 _RIS_LINE = re.compile(r"^([A-Z][A-Z0-9])  -(?: (.*))?$")
@@ -279,7 +300,9 @@ def bibtex_records(body: str) -> list[dict]:
 # ------------------------------------------------------------------------ CSV
 
 def csv_records(body: str) -> list[dict]:
-    """Header CSV with quoted fields; every data row must match the header."""
+    """Header CSV with quoted fields; every data row must match the header.
+    A byte-order mark before the header is no part of it."""
+    body = body.removeprefix("\ufeff")
     csv.field_size_limit(sys.maxsize)  # a field may be as long as its file
     reader = csv.reader(io.StringIO(body, newline=""), strict=True)
     try:
@@ -310,6 +333,8 @@ TOKENIZERS = {
     "ris": ris_records,
     "bibtex": bibtex_records,
     "cord19_csv": csv_records,
+    "pubmed_xml": pubmed_records,
+    "scopus_csv": csv_records,
 }
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions import formats as FMT
-from litsieve.functions.dates import month_number
+from litsieve.functions.dates import month_number, normalize_date
 from litsieve.functions.text import strip_edges
 
 # Tasks get this module's functions by value, so workers need no installed package.
@@ -66,6 +66,8 @@ def _tokenize_one(fmt: str, body: str, lenient: bool) -> tuple[list[dict], str |
         return ([], errors[0]) if errors else (records, None)
     if fmt == "ris" and lenient:
         return FMT.ris_records_lenient(body), None
+    if fmt not in FMT.TOKENIZERS:
+        return [], f"unknown format {fmt}"
     try:
         return FMT.TOKENIZERS[fmt](body), None
     except FMT.Malformed as err:
@@ -242,22 +244,30 @@ def _trimmed(name: str) -> Column:
     return F.transform(values(name), lambda v: strip_edges(v))
 
 
+def ris_title() -> Column:
+    return F.coalesce(F.try_element_at(F.concat(_trimmed("T1"), _trimmed("TI")), F.lit(1)), F.lit(""))
+
+
+def ris_year() -> Column:
+    """The four digits that a reference's year starts with, or NULL."""
+    text = strip_edges(F.coalesce(first("PY"), first("Y1"), F.lit("")))
+    return F.nullif(F.regexp_extract(text, r"^(\d{4})", 1), F.lit(""))
+
+
 def read_ris(payloads: DataFrame, lenient: bool = True) -> tuple[DataFrame, DataFrame]:
     """RIS exports: one row per reference ending at an ``ER  -`` line."""
     tokens = tokenize(payloads, "ris", lenient=lenient)
     doi = F.coalesce(F.try_element_at(_trimmed("DO"), F.lit(1)), F.lit(""))
     url = F.try_element_at(_trimmed("UR"), F.lit(1))
-    year_text = F.coalesce(first("PY"), first("Y1"))
     recs = records_of(tokens).select(
         "payload_id",
         F.try_element_at(_trimmed("ID"), F.lit(1)).alias("source_id"),
-        F.coalesce(F.try_element_at(F.concat(_trimmed("T1"), _trimmed("TI")), F.lit(1)), F.lit("")).alias("title"),
+        ris_title().alias("title"),
         F.coalesce(F.try_element_at(_trimmed("AB"), F.lit(1)), F.lit("")).alias("abstract"),
         F.array_join(_trimmed("A1|AU"), "; ").alias("authors"),
         doi.alias("doi"),
         F.when(doi != "", F.concat(F.lit(DOI_PREFIX), doi)).otherwise(F.coalesce(url, F.lit(""))).alias("link"),
-        F.nullif(F.regexp_extract(strip_edges(F.coalesce(year_text, F.lit(""))), r"^(\d{4})", 1), F.lit(""))
-        .cast("int").alias("year"),
+        ris_year().cast("int").alias("year"),
         _trimmed("KW").alias("keywords"),
     )
     return recs, rejects_of(tokens, "ris")
@@ -300,6 +310,78 @@ def read_cord19(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return recs, rejects_of(tokens, "cord19_csv")
 
 
+def cord19_id(mag_id: Column, doi: Column, cord_uid: Column) -> Column:
+    """Prefixed graph ID, else DOI, else prefixed corpus ID."""
+    return (
+        F.when(mag_id != "", F.concat(F.lit("mag:"), mag_id))
+        .when(doi != "", doi)
+        .otherwise(F.concat(F.lit("cord:"), cord_uid))
+    )
+
+
+def _collapsed(c: Column) -> Column:
+    """Edge white space removed and every inner run of it made one space."""
+    return strip_edges(F.regexp_replace(c, r"\s+", " "))
+
+
+def pubmed_date() -> Column:
+    """YYYYMMDD of an article's issue.  An absent month or day counts as the
+    first, a range starts at its first month, and a date without a year is ''."""
+    free = first_or("MedlineDate", "")
+    year = F.regexp_extract(F.coalesce(first("Year"), free), r"(\d{4})", 1)
+    month = F.coalesce(month_number(first("Month")), month_number(F.regexp_extract(free, r"([A-Za-z]{3})", 1)), F.lit(1))
+    day = F.coalesce(F.expr("try_cast(try_element_at(fields['Day'], 1) AS INT)"), F.lit(1))
+    return F.when(year != "", F.concat(year, F.format_string("%02d%02d", month, day))).otherwise(F.lit(""))
+
+
+def read_pubmed(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """PubMed article sets as canonical records: authors by last name (a group
+    by its name), abstract parts joined, and the article's own DOI as link."""
+    tokens = tokenize(payloads, "pubmed_xml")
+    recs = records_of(tokens).select(
+        "payload_id",
+        first("pmid").alias("source_id"),
+        _collapsed(first_or("title", "")).alias("title"),
+        _collapsed(joined("abstract", " ")).alias("abstract"),
+        joined("author", "; ").alias("authors"),
+        doi_link(strip_edges(first_or("doi", ""))).alias("link"),
+        pubmed_date().alias("date"),
+        joined("keyword", "; ").alias("subject"),
+        F.lit("PubMed").alias("source"),
+    )
+    return recs, rejects_of(tokens, "pubmed_xml")
+
+
+def cover_date() -> Column:
+    """YYYYMMDD of a result's cover date, or its text where that is no day."""
+    text = first_or("prism:coverDate", NOT_AVAILABLE)
+    return F.coalesce(normalize_date(text), text)
+
+
+def read_scopus(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scopus and ScienceDirect result CSVs in the index schema.  Columns are
+    found by name; one that a file lacks reads 'Not available'."""
+    tokens = tokenize(payloads, "scopus_csv")
+    doi = strip_edges(first_or("prism:doi", NOT_AVAILABLE))
+    link = F.when(doi.isin("", NOT_AVAILABLE), doi).otherwise(F.concat(F.lit(DOI_PREFIX), doi))
+    abstract = F.regexp_replace(strip_edges(first_or("abstract", NOT_AVAILABLE)), "^Abstract", "")
+    recs = records_of(tokens).select(
+        "payload_id",
+        _collapsed(first_or("dc:title", NOT_AVAILABLE)).alias("title"),
+        _collapsed(abstract).alias("abstract"),
+        F.lit("").alias("authors"),
+        link.alias("link"),
+        link.alias("URL"),
+        F.col("source").alias("Source"),
+        doi.alias("ID"),
+        cover_date().alias("publication_date"),
+        F.lit("").alias("update_date"),
+        F.lit("").alias("subject"),
+        first("prism:coverDate").alias("uncleaned_publication_date"),
+    )
+    return recs, rejects_of(tokens, "scopus_csv")
+
+
 def quarantine(payloads: DataFrame) -> DataFrame:
     """Every landed file that is not well formed for its declared format."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

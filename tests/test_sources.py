@@ -9,6 +9,8 @@ import pytest
 
 from litsieve.functions import formats as FMT
 from litsieve.sources import payloads as P
+from litsieve.sources.profile import profile
+from litsieve.tables import read_table
 
 SCHEMA = "payload_id long, source string, format string, landed_at timestamp, file_name string, body string"
 
@@ -155,3 +157,89 @@ def test_cord19_quoted_fields(spark):
 def test_quarantine_names_malformed_files(spark, fmt, body):
     out = P.quarantine(_payloads(spark, [("S", fmt, body)])).collect()
     assert len(out) == 1 and out[0]["reason"]
+
+
+PUBMED = """<?xml version="1.0" encoding="UTF-8"?>
+<PubmedArticleSet><PubmedArticle><MedlineCitation><PMID Version="1">11</PMID>
+<DateRevised><Year>2025</Year><Month>01</Month><Day>02</Day></DateRevised>
+<Article><Journal><JournalIssue><PubDate><Year>2020</Year><Month>Feb</Month><Day>7</Day></PubDate></JournalIssue></Journal>
+<ArticleTitle>Effects of <i>x</i>
+ on &#945;</ArticleTitle><Abstract><AbstractText Label="AIM">One.</AbstractText>
+<AbstractText Label="END">Two.</AbstractText></Abstract>
+<AuthorList><Author><LastName>Roe</LastName><ForeName>J.</ForeName></Author>
+<Author><CollectiveName>The Group</CollectiveName></Author></AuthorList></Article>
+<KeywordList><Keyword>alpha</Keyword><Keyword>beta</Keyword></KeywordList></MedlineCitation>
+<PubmedData><ArticleIdList><ArticleId IdType="pubmed">11</ArticleId><ArticleId IdType="doi">10.1/own</ArticleId></ArticleIdList>
+<ReferenceList><Reference><ArticleIdList><ArticleId IdType="doi">10.1/cited</ArticleId></ArticleIdList></Reference></ReferenceList>
+</PubmedData></PubmedArticle>
+<PubmedArticle><MedlineCitation><PMID>12</PMID><Article><Journal><JournalIssue><PubDate>
+<MedlineDate>2019 Mar-Dec</MedlineDate></PubDate></JournalIssue></Journal><ArticleTitle/></Article></MedlineCitation>
+<PubmedData><ReferenceList><Reference><ArticleIdList><ArticleId IdType="doi">10.1/cited</ArticleId></ArticleIdList></Reference>
+</ReferenceList></PubmedData></PubmedArticle></PubmedArticleSet>"""
+
+SCOPUS = '\ufeffdc:identifier,dc:title,prism:coverDate,prism:doi,pii,abstract\r\n' \
+         'S:1,"A ""quoted"",\r\ntitle",2024-05-03,10.2/a,,"Abstract  Some\n text"\r\n' \
+         'S:2,Second,2023,,,\r\n'
+SCIENCE_DIRECT = 'dc:identifier,dc:title,load-date,prism:coverDate,pii\nS:3,Third,2025-01-01,,P1\n'
+
+
+def test_pubmed_articles(spark):
+    recs, rejects = P.read_pubmed(_payloads(spark, [("PubMed", "pubmed_xml", PUBMED), ("PubMed", "pubmed_xml", PUBMED[:-30])]))
+    got = [tuple(r)[1:] for r in recs.orderBy("source_id").collect()]
+    assert got == [
+        ("11", "Effects of x on α", "One. Two.", "Roe; The Group", "https://doi.org/10.1/own", "20200207", "alpha; beta", "PubMed"),
+        ("12", "", "", "", "", "20190301", "", "PubMed"),
+    ]
+    assert [r["payload_id"] for r in rejects.collect()] == [2]
+
+
+def test_scopus_results(spark):
+    long = "w " * 100_000
+    recs, rejects = P.read_scopus(_payloads(spark, [
+        ("Scopus", "scopus_csv", SCOPUS), ("ScienceDirect", "scopus_csv", SCIENCE_DIRECT),
+        ("Scopus", "scopus_csv", SCOPUS + 'S:4,"open'), ("Scopus", "scopus_csv", f'dc:title,abstract\nLong,"{long}"\n')]))
+    columns = ["title", "abstract", "link", "Source", "ID", "publication_date"]
+    got = {r["title"]: tuple(r)[1:] for r in recs.select(columns).collect()}
+    assert got.pop("Long")[0] == long.strip()
+    assert got == {
+        'A "quoted", title': ("Some text", "https://doi.org/10.2/a", "Scopus", "10.2/a", "20240503"),
+        "Second": ("", "", "Scopus", "", "2023"),
+        "Third": ("Not available", "Not available", "ScienceDirect", "Not available", ""),
+    }
+    assert [r["payload_id"] for r in rejects.collect()] == [3]
+
+
+def test_profile_counts_by_source(spark):
+    rows = _payloads(spark, [
+        ("DBLP", "dblp_xml", DBLP), ("DBLP", "dblp_xml", DBLP[:200]), ("medRxiv", "rss", RSS), ("arXiv", "arxiv_xml", ARXIV),
+        ("CORD-19", "cord19_csv", CSV), ("CORD-19", "cord19_csv", CSV), ("RIS", "ris", RIS), ("PubMed", "pubmed_xml", PUBMED),
+        ("Scopus", "scopus_csv", SCOPUS), ("Empty", "cord19_csv", ""), ("ACL", "bibtex", BIBTEX)])
+    got = {r["source"]: tuple(r)[1:] for r in profile(rows).collect()}
+    assert got == {  # files, rejected, parsed, kept, no_year, distinct_ids
+        "DBLP": (2, 1, 3, 2, 2, 3),
+        "medRxiv": (1, 0, 2, 2, 1, 2),
+        "arXiv": (1, 0, 1, 1, 0, 1),
+        "CORD-19": (2, 0, 4, 4, 0, 2),
+        "RIS": (1, 1, 0, 0, 0, 0),
+        "PubMed": (1, 0, 2, 1, 0, 2),
+        "Scopus": (1, 0, 2, 2, 0, 1),
+        "Empty": (1, 0, 0, 0, 0, 0),
+        "ACL": (1, 1, 0, 0, 0, 0),
+    }
+
+
+def test_profile_agrees_with_the_readers(spark, sf001):
+    raw, index = (read_table(spark, sf001, t) for t in ("raw_payloads", "index_payloads"))
+    got = {r["source"]: r for r in profile(raw.unionByName(index)).collect()}
+    assert sum(r["files"] for r in got.values()) == raw.count() + index.count()
+    articles, _ = P.read_pubmed(index)
+    assert got["PubMed"]["parsed"] == articles.count() + _in_good_files(P.read_solr, raw, "PubMed")
+    assert got["PubMed"]["distinct_ids"] == articles.select("source_id").distinct().count()
+    entries, rejects = P.read_bibtex(raw)
+    whole = entries.join(rejects, "payload_id", "left_anti")
+    assert got["ACL"]["parsed"] == whole.count()
+    assert got["ACL"]["no_year"] == whole.where("year is null").count()
+
+
+def _in_good_files(reader, payloads, source):
+    return reader(payloads.where(f"source = '{source}'"))[0].count()

@@ -14,28 +14,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a, b``.  Every round points each node's larger
     neighbours, then its smaller ones, at the smallest node around it; long
     chains halve each time, so rounds grow with the logarithm of their length.
-    Only grouped minima and joins on nodes are used, and each round is
+    Rounds end when every node has one label, itself or a node that is its own
+    label.  Only grouped minima and joins on nodes are used, and each round is
     checkpointed.
     """
     edges = cut_lineage(_ordered(links.select("a", "b")))
     while True:
+        labels = edges.union(edges.select(F.col("b").alias("a"), "b")).distinct()
+        if (labels.groupBy("a").count().agg(F.max("count")).first()[0] or 1) == 1:
+            return labels.toDF("node", "component")
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         wide = _ordered(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         least = wide.groupBy("a").agg(F.min("b").alias("m"))
         near = wide.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        following = cut_lineage(_ordered(near))
-        if _summary(following) == _summary(edges):
-            break
-        edges = following
-    roots = edges.select(F.col("b").alias("a"), "b")
-    return edges.union(roots).distinct().toDF("node", "component")
+        edges = cut_lineage(_ordered(near))
 
 
 def _ordered(links: DataFrame) -> DataFrame:
     """Each link once, its larger node first."""
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-
-
-def _summary(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

@@ -182,24 +182,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     keyed = cut_lineage(_shared(_keyed(kept.select("id", "n", "signature"))))
     suspects = keyed.select("id").distinct()
     sets = cut_lineage(_full_sets(texts.join(suspects, "id", "left_semi"), width).dropDuplicates(["id", "codes"]))
-    labels = kept.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    links = _confirmed(_within_radius(_with_pivot(_open(keyed, labels), -F.col("id")), percent), sets, percent)
-    labels = cut_lineage(connected_components(links := cut_lineage(links)))
+    links = _linked(keyed.withColumn("component", F.col("id")), -F.col("id"), sets, percent)
+    labels = connected_components(links)
     rows = cut_lineage(_open(keyed, labels))
     if not rows.isEmpty():
         rare = cut_lineage(_rare_shingles(sets.join(rows.select("id").distinct(), "id")))
         counts = rare.groupBy("id").agg(F.count("*").alias("rare"))
-        keyed = rows.drop("component").join(counts, "id", "left").withColumn(
-            "common", F.col("n") - F.coalesce("rare", F.lit(0))).drop("rare")
-        keyed = cut_lineage(keyed)
+        rows = cut_lineage(rows.join(counts, "id", "left").withColumn(
+            "common", F.col("n") - F.coalesce("rare", F.lit(0))).drop("rare"))
         middle = F.struct(F.col("common") / F.col("n"), -F.col("id"))
-        more = _confirmed(_within_radius(_with_pivot(_open(keyed, labels), middle), percent), sets, percent)
-        links = cut_lineage(links.union(more))
-        labels = cut_lineage(connected_components(links))
-        last = cut_lineage(_possible_pairs(_open(keyed, labels), rare, percent))
+        labels = connected_components(labels.union(_linked(rows, middle, sets, percent)).toDF("a", "b"))
+        last = cut_lineage(_possible_pairs(_open(rows.drop("component"), labels), rare, percent))
         if not last.isEmpty():
-            links = links.union(_confirmed(last, sets, percent))
-            labels = cut_lineage(connected_components(links))
+            labels = connected_components(labels.union(_confirmed(last, sets, percent)).toDF("a", "b"))
     joined = kept.join(labels, kept["id"] == labels["node"], "left").select(
         *equal, F.coalesce("component", "id").alias("component"))
     return sketch.join(joined, equal, "left").select(
@@ -224,6 +219,11 @@ def _open(keyed: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(several.where("low < high").select("key"), "key")
 
 
+def _linked(rows: DataFrame, order: Column, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links between the members of open buckets and their pivots."""
+    return _confirmed(_within_radius(_with_pivot(rows, order), percent), sets, percent)
+
+
 def _with_pivot(rows: DataFrame, order: Column) -> DataFrame:
     """Each row with its bucket's member of the highest ``order``, if that is in another component."""
     pivot = rows.groupBy("key").agg(F.max_by(F.struct("id", "n", "signature", "component"), order).alias("p"))

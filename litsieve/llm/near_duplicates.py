@@ -106,7 +106,7 @@ def _sketch(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _keyed(kept: DataFrame) -> DataFrame:
-    """``key, id, n, signature`` for every bucket of every document."""
+    """``key, id`` for every bucket of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,10 +114,9 @@ def _keyed(kept: DataFrame) -> DataFrame:
             keys = bucket_keys(marks.reshape(-1, HASHES))
             rows = pa.array(np.repeat(np.arange(len(keys)), keys.shape[1]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.reshape(-1).view(np.int64)), *(c.take(rows) for c in batch.columns)],
-                ["key", *batch.schema.names])
+                [pa.array(keys.reshape(-1).view(np.int64)), batch.column("id").take(rows)], ["key", "id"])
 
-    return kept.mapInArrow(run, StructType([StructField("key", LongType()), *kept.schema.fields]))
+    return kept.select("id", "signature").mapInArrow(run, StructType([StructField("key", LongType()), kept.schema["id"]]))
 
 
 def _within_radius(pairs: DataFrame, percent: int) -> DataFrame:
@@ -179,7 +178,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     kept = sketch.where("n > 0 and id is not null").groupBy(*equal).agg(
         F.min("id").alias("id"), F.first("signature").alias("signature"))
     kept = cut_lineage(kept)
-    keyed = cut_lineage(_shared(_keyed(kept.select("id", "n", "signature"))))
+    # Signatures join only the rows of buckets that documents share.
+    keyed = cut_lineage(_shared(_keyed(kept)).join(kept.select("id", "n", "signature"), "id"))
     suspects = keyed.select("id").distinct()
     sets = cut_lineage(_full_sets(texts.join(suspects, "id", "left_semi"), width).dropDuplicates(["id", "codes"]))
     links = _linked(keyed.withColumn("component", F.col("id")), -F.col("id"), sets, percent)

@@ -1,21 +1,23 @@
-"""Passages that documents share, found by content-defined chunks.
-
-A gear hash rolls over a document's words: it doubles and adds the next word's
-code, so its low bits depend on the last few words only.  A chunk ends where
-``CUT_BITS`` are zero, after four words on average.  Boundaries therefore
-depend on nearby content alone, and an insertion shifts no chunk but its own.
-Chunks are compared by 64-bit digests of their words.
-
-For each digest the smallest document id is its first holder.  In every other
-document, runs of such chunks that cover at least ``MIN_WORDS`` words are
-removed.  A repeated passage of over 50 words loses about four words at each
-end, so it is caught with a margin; shared headings and short lines stay.  A
-word or two next to a passage may go with it if it forms a chunk seen before.
-
-Chunk rows are grouped with partial aggregation, and the join that follows can
+"""Passages that documents share, found by digests of whole runs of words.
+
+Each run of ``MIN_WORDS`` words has a 64-bit digest.  Of any ``NEAR`` runs that
+begin at neighbouring words, the one with the smallest digest is picked, so
+about a quarter of all runs are.  The choice depends on these words alone: two
+documents that share ``MIN_WORDS + NEAR - 1`` words in a row pick the same run
+there, wherever the passage stands in them.  A document's first and last run
+are picked as well, so a copy of a whole document goes to its ends.
+
+For each digest the smallest document id is its first holder.  From every other
+document the run is removed.  So text goes only if a document with a smaller id
+holds it in a run of at least ``MIN_WORDS`` words; a passage that consists of
+parts known from different places stays.  A repeated passage of 30 words or
+more is always found and keeps at most ``NEAR - 1`` words at each end; shared
+headings and short lines stay.
+
+Digest rows are grouped with partial aggregation, and the join that follows can
 split a frequent digest.  A document's own text is read once more at the end.
 
-Defined results: null and empty texts have no chunks and stay as they are; a
+Defined results: null and empty texts have no runs and stay as they are; a
 document without an id is left alone; rows with the same id count as one
 document, so they take nothing from each other; an empty table stays empty.
 """
@@ -23,66 +25,61 @@ document, so they take nothing from each other; an empty table stays empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from litsieve.llm.text_blocks import Block, Words, blocks, mix, words
+from litsieve.llm.text_blocks import Block, blocks, windows, words
 
-CUT_BITS = 0b1100
 MIN_WORDS = 24
-_FACTOR = 0xD6E8FEB86659FD93
+NEAR = 7
 
 
-def chunks(block: Block) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's words, each chunk's first word and digest, and the bounds of each document's chunks."""
+def picked_runs(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of the picked runs of a block, and the document of each."""
     found = words(block)
-    code, n = found.code, len(found.code)
-    place = np.arange(n) - np.repeat(found.first[:-1], np.diff(found.first))
-    rolled = code.copy()
-    for back in range(1, CUT_BITS.bit_length()):  # higher shifts don't reach the tested bits
-        rolled[back:] += np.where(place[back:] >= back, code[:-back] << np.uint64(back), np.uint64(0))
-    cut = rolled & np.uint64(CUT_BITS) == 0
-    opens = np.ones(n, dtype=bool)
-    opens[1:] = cut[:-1]
-    opens[found.first[:-1][found.first[:-1] < n]] = True
-    begin = np.flatnonzero(opens)
-    if not n:
-        return found, begin, code, np.zeros(len(found.first), dtype=np.int64)
-    inner = np.arange(n) - np.repeat(begin, np.diff(np.append(begin, n)))
-    powers = np.full(int(inner.max()) + 1, _FACTOR, dtype=np.uint64)
-    digest = mix(np.add.reduceat(code * np.multiply.accumulate(powers)[inner], begin))
-    return found, begin, digest, np.searchsorted(begin, found.first)
-
-
-def _chunk_rows(docs: DataFrame) -> DataFrame:
-    """``digest, id, place`` of every chunk."""
+    digest, begin = windows(found, MIN_WORDS)
+    document = found.document()[begin]
+    edge = np.ones(len(digest) + 1, dtype=bool)
+    edge[1:-1] = document[1:] != document[:-1]
+    picked = edge[:-1] | edge[1:]
+    n = len(digest) - NEAR + 1
+    if n > 0:
+        least = np.zeros(len(digest) + NEAR - 1, dtype=np.uint64)
+        least[NEAR - 1:len(digest)] = np.where(
+            document[:n] == document[NEAR - 1:], reduce(np.minimum, (digest[k:n + k] for k in range(NEAR))), np.uint64(0))
+        picked |= reduce(np.maximum, (least[k:len(digest) + k] for k in range(NEAR))) == digest
+    digest, document = digest[picked], document[picked]
+    new = np.ones(len(digest), dtype=bool)  # words that repeat over and over give the same run each time
+    new[1:] = (digest[1:] != digest[:-1]) | (document[1:] != document[:-1])
+    return digest[new], document[new]
+
+
+def _run_rows(docs: DataFrame) -> DataFrame:
+    """``digest, id`` of every picked run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                _, _, digest, bounds = chunks(block)
-                sizes = np.diff(bounds)
-                rows = np.repeat(np.arange(len(block)), sizes)
-                place = np.arange(len(digest)) - np.repeat(bounds[:-1], sizes)
+                digest, document = picked_runs(block)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digest.view(np.int64)), batch.column(0).slice(block.first, len(block)).take(pa.array(rows)),
-                     pa.array(place.astype(np.int32))], ["digest", "id", "place"])
+                    [pa.array(digest.view(np.int64)), batch.column(0).slice(block.first, len(block)).take(pa.array(document))],
+                    ["digest", "id"])
 
-    fields = [StructField("digest", LongType()), docs.schema["id"], StructField("place", IntegerType())]
-    return docs.mapInArrow(run, StructType(fields))
+    return docs.mapInArrow(run, StructType([StructField("digest", LongType()), docs.schema["id"]]))
 
 
 def _seen_before(docs: DataFrame) -> DataFrame:
-    """``id, seen``: the chunks of each document that a smaller id holds, with that id."""
-    rows = _chunk_rows(docs.where("id is not null"))
+    """``id, seen``: the runs of each document that a smaller id holds, with that id."""
+    rows = _run_rows(docs.where("id is not null"))
     shared = rows.groupBy("digest").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
     shared = shared.where("holder < last").select("digest", "holder")
     return rows.join(shared, "digest").where("holder < id").groupBy("id").agg(
-        F.collect_list(F.struct("place", "holder")).alias("seen"))
+        F.collect_list(F.struct("digest", "holder")).alias("seen"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", report: bool = False) -> DataFrame:
@@ -106,11 +103,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             changed, removed, holders = {}, np.zeros(len(texts), dtype=np.int64), [[] for _ in range(len(texts))]
             for row in np.flatnonzero(marks.is_valid().to_numpy(zero_copy_only=False)):
                 seen = marks[row].values
-                place, holder = seen.field("place").to_numpy(), seen.field("holder")
-                text, gone, runs = _without(texts.slice(row, 1), place)
+                digest = seen.field("digest").to_numpy().view(np.uint64)
+                text, gone, inside = _without(texts.slice(row, 1), digest)
                 if gone:
                     changed[row], removed[row] = text, gone
-                    holders[row] = sorted(set(holder.filter(pa.array(runs)).to_pylist()))
+                    holders[row] = sorted(set(seen.field("holder").filter(pa.array(inside)).to_pylist()))
             if changed:
                 mask = np.zeros(len(texts), dtype=bool)
                 mask[list(changed)] = True
@@ -124,22 +121,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return joined.mapInArrow(run, schema)
 
 
-def _without(column: pa.Array, place: np.ndarray) -> tuple[str, int, np.ndarray]:
-    """A text without its long runs of the given chunks, the words removed, and which chunks went."""
+def _without(column: pa.Array, seen: np.ndarray) -> tuple[str, int, np.ndarray]:
+    """A text without the runs of the given digests, the words removed, and which digests it has."""
     block = next(blocks(column))
-    found, begin, _, _ = chunks(block)
-    marked = np.zeros(len(begin) + 2, dtype=np.int8)
-    marked[place + 1] = 1
-    starts, stops = np.flatnonzero(np.diff(marked) == 1), np.flatnonzero(np.diff(marked) == -1)
-    word = np.append(begin, len(found.code))
-    long = word[stops] - word[starts] >= MIN_WORDS
-    starts, stops = starts[long], stops[long]
+    found = words(block)
+    digest, _ = windows(found, MIN_WORDS)
+    known = np.isin(digest, seen).astype(np.int64)
+    change = np.zeros(len(found.code) + 1, dtype=np.int64)
+    change[:len(known)] += known
+    change[MIN_WORDS:] -= known
+    turns = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
+    starts, stops = turns[::2], turns[1::2]
     data, kept, at = block.data.tobytes(), [], 0
     edge = np.append(found.start, len(data))
-    for a, b in zip(edge[word[starts]].tolist(), edge[word[stops]].tolist()):
+    for a, b in zip(edge[starts].tolist(), edge[stops].tolist()):
         kept.append(data[at:a])
         at = b
     kept.append(data[at:])
-    run = np.searchsorted(starts, place, side="right") - 1
-    inside = (run >= 0) & (place < np.append(stops, 0)[run])
-    return b"".join(kept).decode(), int((word[stops] - word[starts]).sum()), inside
+    return b"".join(kept).decode(), int((stops - starts).sum()), np.isin(seen, digest)

@@ -38,5 +38,23 @@ def test_planted_passages_are_removed_once(spark):
     assert remove_repeats(docs).count() == docs.count()
 
 
+def test_text_made_of_known_parts_stays(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    clean = [word() for _ in range(60)]
+    # Made up for the test: each earlier document holds 15 words in a row of the last one, or a short run of one word.
+    rows = [(k, " ".join([word(), *clean[k:k + 15], word()])) for k in range(46)]
+    rows += [(50, "so " * 20), (60, " ".join(clean)), (61, "so " * 40)]
+    got = dict(remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == dict(rows)
+
+
+def test_rows_of_one_id_lose_only_their_own_repeats(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(40))
+    rows = [(1, text("a")), (2, text("a")), (2, text("b"))]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, text("a")), (2, ""), (2, text("b"))]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string"), report=True).collect() == []

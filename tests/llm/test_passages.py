@@ -38,6 +38,18 @@ def test_planted_passages_are_removed_once(spark):
     assert remove_repeats(docs).count() == docs.count()
 
 
+def test_no_passage_of_over_50_words_is_missed(spark):
+    rng = random.Random(11)
+    text = lambda n: " ".join(f"{rng.randrange(1 << 40):x}" for _ in range(n))
+    rows = []
+    for k in range(4000):
+        passage = text(51)
+        rows += [(2 * k + i, f"{text(rng.randrange(1, 12))} {passage} {text(rng.randrange(1, 12))}") for i in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = {r["doc_id"]: r["removed_words"] for r in remove_repeats(docs, report=True).collect()}
+    assert all(removed[2 * k] == 0 and 39 <= removed[2 * k + 1] <= 51 for k in range(4000))
+
+
 def test_text_made_of_known_parts_stays(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))

@@ -76,7 +76,7 @@ def trie_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items every document holds, and how far it covers them."""
     found = tiling.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
-    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches", "short_matches")
 
 
 def splitter_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,12 @@ Documents are read in one narrow map.  The benchmark is a given query set: it
 is sent to the tasks in blocks of ``BLOCK_ITEMS_BYTES`` of text, and a larger
 benchmark takes one pass over the documents for each block.
 
-Defined results: null and empty texts match nothing; items with fewer than
-``MIN_TILE`` words are matched only as a whole run of words when they have
-any, and never when empty; repeated rows are judged alike; a null id is kept;
+An item of fewer than ``MIN_TILE`` words, such as a short answer, occurs in
+ordinary text as well.  It is matched as a whole run of words and reported apart
+from the others, and a document that holds only such items is not removed.
+
+Defined results: null and empty texts match nothing, nor do items without
+words; repeated rows are judged alike; a null id is kept;
 an empty table stays empty.
 """
 
@@ -165,11 +168,14 @@ def overlaps(block: Block, items: Items, coverage: float) -> list[list[tuple]]:
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, id_col: str = "doc_id",
                       text_col: str = "text", item_col: str = "item_id") -> DataFrame:
-    """``id_col, matches``: for every document, the items it holds (``item``, ``coverage``)."""
+    """``id_col, matches, short_matches``: for every document, the items it holds (``item``, ``coverage``).
+
+    Items of fewer than ``MIN_TILE`` words are in ``short_matches`` only.
+    """
     queries = query_blocks(benchmark, item_col, "text")
     rows = docs.select(id_col, text_col)
     entry = StructType([StructField("item", benchmark.schema[item_col].dataType), StructField("coverage", DoubleType())])
-    schema = StructType([*rows.schema.fields, StructField("matches", ArrayType(entry))])
+    schema = StructType([*rows.schema.fields, *(StructField(c, ArrayType(entry)) for c in ("matches", "short_matches"))])
     arrow = pa.list_(pa.struct([("item", _arrow_type(benchmark, item_col)), ("coverage", pa.float64())]))
 
     def run(items: Items | None):
@@ -177,12 +183,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
             for batch in batches:
                 for block in blocks(batch.column(1)):
                     part = batch.slice(block.first, len(block))
-                    matches = overlaps(block, items, coverage) if items else [[] for _ in range(len(block))]
-                    if len(batch.columns) > 2:
-                        matches = [a + b for a, b in zip(_pairs(part.column(2)), matches)]
-                    listed = [[{"item": i, "coverage": c} for i, c in m] for m in matches]
+                    found = overlaps(block, items, coverage) if items else [[] for _ in range(len(block))]
+                    lists = [_pairs(c) for c in part.columns[2:]] or [[[] for _ in found], [[] for _ in found]]
+                    kind = int(items is not None and items.width < MIN_TILE)
+                    lists[kind] = [a + b for a, b in zip(lists[kind], found)]
+                    listed = [[[{"item": i, "coverage": c} for i, c in m] for m in rows] for rows in lists]
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0), part.column(1), pa.array(listed, arrow)], schema.names)
+                        [part.column(0), part.column(1), *(pa.array(x, arrow) for x in listed)], schema.names)
         return search
 
     for items in queries or [None]:
@@ -202,7 +209,7 @@ def _arrow_type(table: DataFrame, column: str) -> pa.DataType:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, text_col: str = "text",
                       item_col: str = "item_id") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
+    """The rows of ``docs`` that hold no benchmark item of ``MIN_TILE`` words or more, with all their columns."""
     at = docs.columns.index(text_col)
 
     def run(items: Items):
@@ -214,5 +221,6 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, coverage: float = C
         return search
 
     for items in query_blocks(benchmark, item_col, "text"):
-        docs = docs.mapInArrow(run(items), docs.schema)
+        if items.width == MIN_TILE:
+            docs = docs.mapInArrow(run(items), docs.schema)
     return docs

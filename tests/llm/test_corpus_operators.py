@@ -110,6 +110,18 @@ def test_benchmark_items_in_any_order(spark, documents):
     assert tiling.without_benchmark(all_docs, benchmark.where("false")).count() == all_docs.count()
 
 
+def test_short_benchmark_items_remove_no_document(spark):
+    # Made up for the test: short answers that ordinary text holds as well.
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, "the river"), (3, "which river flows through the old town")],
+                                      "item_id long, text string")
+    docs = spark.createDataFrame([(1, "We went to Paris and saw the river."), (2, "Nothing of that."),
+                                  (3, "Q: Which river flows through the old town?")], "doc_id long, text string")
+    got = {r["doc_id"]: tuple([m["item"] for m in r[c]] for c in ("matches", "short_matches"))
+           for r in tiling.benchmark_matches(docs, benchmark).collect()}
+    assert {k: (a, sorted(b)) for k, (a, b) in got.items()} == {1: ([], [1, 2]), 2: ([], []), 3: ([3], [])}
+    assert sorted(r["doc_id"] for r in tiling.without_benchmark(docs, benchmark).collect()) == [1, 2]
+
+
 def test_tiles_do_not_overlap():
     document, item = (np.array([hash(c) for c in text], dtype=np.int64).view(np.uint64) for text in ("abcdeXfgh", "fghabcdeabc"))
     assert tiling.tile(document, item, 3).tolist() == [True] * 8 + [False] * 3

@@ -5,16 +5,17 @@ towards its own frequency: ``(pairs + PRIOR * p(token)) / (context + PRIOR)``.
 
 The text is shuffled once, into blocks of about ``BLOCK_BYTES``.  Each block
 asks for its distinct words and pairs and gives its training counts; both go to
-the shard that owns the first word.  A shard sums the counts and builds a trie:
+the shard that owns the first word.  Pairs of a frequent first word go to the
+shard of their second word instead, and every shard gets that word's count.  A shard sums the counts and builds a trie:
 sorted words with Elias-Fano pointers to their successors, the successors'
 codes, and quantised probabilities.  Its levels lie in one memory-mapped
 temporary file.  A pair is found by searching the successors of its context
 only.  The answers return to their blocks, which add up their documents.  So no
 task ever holds the whole model, and its size follows the corpus.
 
-A third of all pairs may share a context; each block sends such a context once,
-with its distinct successors, so a shard gets at most one entry for each pair
-and block.
+A third of all pairs may share a context.  Words that make up more than a
+shard's share of one block, which is a random sample of the documents, count as
+frequent.  That list decides only where pairs are counted, never a score.
 
 Defined results: a null or empty text has only its end token; repeated rows are
 scored alike; without training documents every word has an equal, unknown
@@ -24,6 +25,7 @@ probability; other columns are not read; an empty table stays empty.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from litsieve.llm.text_blocks import blocks, words
+from litsieve.session import cut_lineage
 
 BLOCK_BYTES = 16 << 20
 SHARD_BYTES = 32 << 20
@@ -142,6 +145,33 @@ def _owner(word: np.ndarray, shards: int) -> np.ndarray:
     return (word & np.uint64(0xFFFFFFFF)).astype(np.int64) % shards
 
 
+def _parts(found: _Tokens, frequent: np.ndarray, shards: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each shard, the places of its words and of its pairs in a block."""
+    def split(owner: np.ndarray) -> list[np.ndarray]:
+        return np.split(np.argsort(owner, kind="stable"), np.cumsum(np.bincount(owner, minlength=shards))[:-1])
+
+    owner, spread = _owner(found.word, shards), np.isin(found.word, frequent)
+    pairs = split(np.where(spread[found.context], owner[found.successor], owner[found.context]))
+    return [(np.union1d(own, np.flatnonzero(spread)), inside) for own, inside in zip(split(owner), pairs)]
+
+
+def _frequent(rows: DataFrame, shards: int) -> np.ndarray:
+    """Words that make up more than one part in ``shards`` of the first block."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                found = words(block, fold=True)
+                word, times = np.unique(np.insert(found.code, found.first[1:], END), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(times)], ["word", "times"])
+
+    if shards == 1:
+        return np.zeros(0, dtype=np.uint64)
+    counts = cut_lineage(rows.where("block = 0").select("text").mapInArrow(count, "word long, times long")
+                         .groupBy("word").agg(F.sum("times").alias("times")))
+    total = counts.agg(F.sum("times")).first()[0] or 0
+    return np.array([r[0] for r in counts.where(F.col("times") * shards > total).collect()], dtype=np.int64).view(np.uint64)
+
+
 def trie_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores every document by a model of those for which ``learn`` holds.
 
@@ -152,20 +182,21 @@ def trie_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     n_blocks, shards = size // BLOCK_BYTES + 1, size // SHARD_BYTES + 1
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"),
-        F.pmod(F.xxhash64(id_col, text_col), F.lit(n_blocks)).alias("block")).repartition(n_blocks, "block")
+        F.pmod(F.xxhash64(id_col, text_col), F.lit(n_blocks)).alias("block"))
+    frequent = _frequent(rows, shards)
+    rows = rows.repartition(n_blocks, "block")
 
     def ask(table: pa.Table) -> pa.Table:
         found = _tokens(table["text"])
         learned = np.repeat(table["learn"].to_numpy(), np.diff(found.first))
         seen = np.bincount(found.token[learned], minlength=len(found.word))
         pairs = np.bincount(found.pair[learned], minlength=len(found.context)).astype(np.uint32)
-        fan_out = np.bincount(found.context, minlength=len(found.word)).astype(np.uint32)
-        owner = _owner(found.word, shards)
         after = (found.word >> np.uint64(32)).astype(np.uint32)[found.successor]
         out = {c: [] for c in ("word", "seen", "fan_out", "successor", "pairs")}
-        for shard in range(shards):
-            own, inside = owner == shard, owner[found.context] == shard
-            for name, values in (("word", found.word[own]), ("seen", seen[own]), ("fan_out", fan_out[own]),
+        for own, inside in _parts(found, frequent, shards):
+            context = found.context[inside]
+            fan_out = np.searchsorted(context, own, side="right") - np.searchsorted(context, own)
+            for name, values in (("word", found.word[own]), ("seen", seen[own]), ("fan_out", fan_out.astype(np.uint32)),
                                  ("successor", after[inside]), ("pairs", pairs[inside])):
                 out[name].append(values.tobytes())
         block = table["block"][0].as_py()
@@ -192,18 +223,18 @@ def trie_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             counts.append(trie.count[trie.find(one)].tobytes())
             codes.append(trie.pair_codes(contexts[at:at + len(next_words)], next_words).tobytes())
             at += len(next_words)
-        n = len(asked)
+        n, own = len(asked), count[_owner(word, shards) == table["shard"][0].as_py()]
         return pa.table({"block": table["block"], "shard": table["shard"], "counts": pa.array(counts, pa.binary()),
-                         "codes": pa.array(codes, pa.binary()), "tokens": pa.array([int(count.sum())] * n),
-                         "distinct": pa.array([int((count > 0).sum())] * n)})
+                         "codes": pa.array(codes, pa.binary()), "tokens": pa.array([int(own.sum())] * n),
+                         "distinct": pa.array([int((own > 0).sum())] * n)})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         found = _tokens(table["text"])
-        owner = _owner(found.word, shards)
+        parts = _parts(found, frequent, shards)
         count, code = np.zeros(len(found.word), dtype=np.int64), np.zeros(len(found.context), dtype=np.uint16)
         for shard, counts, codes in zip(answers["shard"].to_pylist(), answers["counts"], answers["codes"]):
-            count[owner == shard] = np.frombuffer(counts.as_buffer(), dtype=np.int64)
-            code[owner[found.context] == shard] = np.frombuffer(codes.as_buffer(), dtype=np.uint16)
+            count[parts[shard][0]] = np.frombuffer(counts.as_buffer(), dtype=np.int64)
+            code[parts[shard][1]] = np.frombuffer(codes.as_buffer(), dtype=np.uint16)
         total, distinct = (sum(answers[c].to_pylist()) for c in ("tokens", "distinct"))
         single = (count + 0.5) / (total + 0.5 * (distinct + 1))
         pair = np.where(code > 0, 10.0 ** ((1.0 - code) / STEPS), 0.0)

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from litsieve.llm import languages, quality, ratio_rules, sharding, tiling, trie_model
@@ -172,6 +173,18 @@ def test_pointers_round_trip():
         assert trie_model.Pointers.build(np.array(values)).values().tolist() == values
 
 
+def test_pairs_of_a_frequent_word_are_spread_over_shards(spark):
+    text, shards = " ".join(f"the w{k}" for k in range(8000)), 8
+    rows = spark.createDataFrame([(text, 0), ("other " * 20_000, 1)], "text string, block long")
+    frequent = trie_model._frequent(rows, shards)
+    assert len(frequent) == 1
+    found = trie_model._tokens(pa.chunked_array([[text]]))
+    parts = trie_model._parts(found, frequent, shards)
+    pairs = np.concatenate([inside for _, inside in parts])
+    assert sorted(pairs.tolist()) == list(range(len(found.context)))
+    assert max(len(inside) for _, inside in parts) < 1.5 * len(found.context) / shards
+
+
 def test_empty_tables(spark, documents):
     none = documents[1].where("false")
     assert trie_model.trie_scores(none, F.lit(True)).collect() == []

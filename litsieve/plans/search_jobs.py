@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.patterns import load_strategy
 from litsieve.operators import search as S
+from litsieve.session import fresh_dir
+from litsieve.sinks.files import write_results_csv
 from litsieve.tables import read_table
 
 # Standing configuration of the review's search.
@@ -27,8 +29,11 @@ def _inputs(spark: SparkSession, root: str, strategy: str):
 
 def systematic_search_job(spark: SparkSession, root: str, strategy: str = DEFAULT_STRATEGY,
                           years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
+    """The search's hits, which are also written as CSV: one per source and one for all."""
     bib, st = _inputs(spark, root, strategy)
-    return S.systematic_search(bib, st, *years)
+    hits = S.systematic_search(bib, st, *years)
+    write_results_csv(hits, fresh_dir(spark, "search-hits"))
+    return hits
 
 
 def search_funnel_job(spark: SparkSession, root: str, strategy: str = DEFAULT_STRATEGY,

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litsieve.llm import bpe, languages, passages, quality, ratio_rules, sharding, tiling, trie_model, wavelet
+from litsieve.llm import (
+    bpe,
+    fill_middle,
+    languages,
+    passages,
+    quality,
+    ratio_rules,
+    sharding,
+    tiling,
+    trie_model,
+    wavelet,
+)
 from litsieve.llm.near_duplicates import near_duplicate_groups
 from litsieve.session import cut_lineage, fresh_dir
 
@@ -101,3 +112,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score_statistics(stats, quality.fit(stats, _quality_labels(spark, folder)))
     return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as an infilling example cut at lines, as digests of it and of the text read back from it."""
+    made = fill_middle.restore_texts(fill_middle.fill_in_middle(_table(spark, folder, "documents")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2("restored", 256).alias("restored_sha256"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from litsieve.llm import (
     bpe,
     fill_middle,
+    importance,
     languages,
     passages,
     quality,
@@ -119,3 +120,8 @@ def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
     made = fill_middle.restore_texts(fill_middle.fill_in_middle(_table(spark, folder, "documents")))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws a quarter of the documents by their likeness to the benchmark texts."""
+    return importance.importance_resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -9,6 +9,7 @@ from litsieve.llm import (
     bpe,
     fill_middle,
     importance,
+    packing,
     languages,
     passages,
     quality,
@@ -125,3 +126,9 @@ def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Draws a quarter of the documents by their likeness to the benchmark texts."""
     return importance.importance_resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 2,048 tokens."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), packing.default_tokenizer())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -16,14 +16,15 @@ empty table stays empty.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,45 +33,49 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from litsieve.llm.bin_completion import Bins, pack_lengths
+from litsieve.llm.bpe import _byte_letters
 from litsieve.llm.text_blocks import blocks
 from litsieve.session import fresh_dir
 
-CACHED_WORDS = 300_000
-CACHED_CHARS = 40
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+# How byte-level tokenizers cut a text before they merge bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class ByteLevelEncoder(dict):
+class ByteLevelEncoder:
     """Token ids of texts as 32-bit integers, for a byte-level tokenizer.
 
-    Its splitting never joins a character to white space behind it, so a text
-    can be encoded word by word, each with the white space before it.  Short
-    words are encoded once and looked up afterwards.
+    ``spec`` is a tokenizer file's text.  Its vocabulary and merges are run by
+    ``tiktoken``, which gives the same ids as ``tokenizers`` in a fraction of the
+    time; texts that it refuses, such as a million spaces in a row, go to the latter.
     """
 
-    words = staticmethod(re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall)
-
     def __init__(self, spec: str) -> None:
-        super().__init__()
+        rules = json.loads(spec)
+        model, split = rules["model"], rules["pre_tokenizer"]
+        vocabulary = model["vocab"]
+        special = {t["content"]: t["id"] for t in rules["added_tokens"]}
+        made = [vocabulary[a + b] for a, b in model["merges"]]
+        if (model["type"], rules["normalizer"], split["type"], split["add_prefix_space"], split["use_regex"]) != (
+                "BPE", None, "ByteLevel", False, True) or made != sorted(made):
+            raise ValueError("the tokenizer file asks for steps that this encoder does not have")
+        bytes_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
+        ranks = {bytes(map(bytes_of.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+        self._merges = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._library = Tokenizer.from_str(spec)
         self._library.no_padding()
         self._library.no_truncation()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._library.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= CACHED_CHARS:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.words(text)))
+        try:
+            found = self._merges.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            found = np.array(self._library.encode(text, add_special_tokens=False).ids)
+        return found.astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
 def _encoder(spec: str) -> ByteLevelEncoder:
-    """A Python worker's encoder, kept with its words from task to task."""
+    """A Python worker's encoder, kept from task to task."""
     return ByteLevelEncoder(spec)
 
 

@@ -81,14 +81,14 @@ def test_pieces_hold_the_library_ids_and_fill_sequences(spark, library):
         assert place.tobytes() == bytes(r["ids"])
 
 
-def test_words_are_split_as_the_library_splits(library):
+def test_ids_equal_the_library_on_odd_characters(library):
     from litsieve.llm.packing import ByteLevelEncoder
 
     rng, encoder = random.Random(6), ByteLevelEncoder(library.to_str())
     signs = "ab'sétZ1٣.-_ \n\t\r\x0b\x1c\x1f\x85\xa0  ​　漢𝒳"
-    for _ in range(3000):
-        text = "".join(rng.choices(signs, k=rng.randrange(12)))
-        assert np.frombuffer(encoder.ids(text), dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    texts = ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(3000)]
+    for text in [*texts, " " * 1_500_000 + "x", "a" * 300_000]:
+        assert np.frombuffer(encoder.ids(text), dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text[:20])
 
 
 def test_empty_table(spark):

@@ -34,6 +34,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from litsieve.llm.text_blocks import blocks
 from litsieve.operators.ordering import global_positions
+from litsieve.session import cut_lineage
 
 BUCKETS = 10_000
 PART_BYTES = 8 << 20
@@ -182,10 +183,11 @@ def importance_resample(docs: DataFrame, target: DataFrame, percent: int = 25, l
     gains = bucket_gains(bucket_counts(docs, text_col), bucket_counts(target, target_text_col))
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
     chance = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / F.lit(float(1 << 32))
-    scored = _weighed(docs, gains, id_col, text_col).select(
+    # Sorting samples its input first; the checkpoint keeps that from reading all texts twice.
+    scored = cut_lineage(_weighed(docs, gains, id_col, text_col).select(
         "*", (F.col("weight") + F.floor(-1000 * F.log(-F.log(chance)))).alias("score"),
         # n words make n words and n - 1 pairs.
-        (F.col("n_features") >= 2 * least_words - 1).alias("able"), F.monotonically_increasing_id().alias("row"))
+        (F.col("n_features") >= 2 * least_words - 1).alias("able"), F.monotonically_increasing_id().alias("row")))
     placed = global_positions(scored, [F.desc("able"), F.desc("score"), F.asc("id"), F.asc("row")])
     able = placed.agg(F.count_if("able")).first()[0]
     rank = F.when(F.col("able") & (F.col("pos") <= percent * able // 100), F.col("pos"))

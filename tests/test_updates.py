@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from litsieve.functions.formats import csv_records
+from litsieve.functions.patterns import Term, strategy_from_terms
 from litsieve.plans import dedupe_jobs, update_jobs
 from litsieve.sinks import files as K
+from litsieve.sinks.ledger import RunLedger
+from litsieve.streaming import jobs as SJ
 from litsieve.tables import read_table
 
 from tests.conftest import data_dir
@@ -32,6 +36,60 @@ def test_days_may_be_repeated_and_followed(spark, tmp_path):
     assert len(ids) == len(set(ids)) == original.count() + len(first)
     names = {r["file_name"] for r in spark.read.parquet(f"{out}/manifest").collect()}
     assert {f"{day.isoformat()}_results.csv" for day in DAYS} <= names
+    # A late rerun of the first day, and a late day between the original master and it.
+    assert {r["ID"]: r["link"] for r in update_jobs.incremental_update(spark, root, out, DAYS[0]).collect()} == first
+    late = dt.date(2026, 5, 20)
+    assert update_jobs.incremental_update(spark, root, out, late).count() == 0
+    assert {r["ID"] for r in master().select("ID").collect()} == set(ids)
+    after = {r["file_name"] for r in spark.read.parquet(f"{out}/manifest").collect()}
+    assert after == names | {"2026-05-20_results.csv"}  # days without records stay listed
+
+
+HARVEST = ("source_id string, source string, harvested_at timestamp, title string, abstract string, authors string, "
+           "link string, pub_date string, subject string, year int")
+
+
+def _harvest(spark, year, *rows):
+    """Made-up records ``(source_id, title, link)`` harvested in a year."""
+    at = dt.datetime(year, 3, 1)
+    return spark.createDataFrame([(k, "arXiv", at, title, "", "A", link, "2020", "", 2020) for k, title, link in rows], HARVEST)
+
+
+def test_every_arrival_builds_on_the_one_before(spark, tmp_path):
+    original = spark.createDataFrame([(7, "A study that is known already", "", "https://x/known")],
+                                     "ID long, title string, abstract string, link string")
+    alpha = "Alpha blocking of reviews in living evidence maps"
+    arrivals = [
+        _harvest(spark, 2020, ("a", alpha, "https://x/a"), ("b", alpha + "s", "https://x/b"), ("c", "Other", "https://x/known")),
+        _harvest(spark, 2021, ("d", "A study that is known already", "https://x/d")),  # nothing new
+        _harvest(spark, 2022, ("e", alpha + ".", "https://x/e"), ("f", 'Quoted "title"', None), ("g", "Beta", "https://x/a")),
+    ]
+    strategy = strategy_from_terms("all", [Term(1, 1, "title", "regex", "*", None, None, None, False)], spark)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "updates")
+    seen = []
+    for rows in arrivals:  # each run starts again from the checkpoint
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(HARVEST).parquet(landing)
+        added = SJ.update_stream(stream, original, strategy, 2018, 2026, out, str(tmp_path / "checkpoint"))
+        seen.append({r["source_id"]: r["ID"] for r in added.collect()})
+    assert seen == [{"a": 8}, {"a": 8}, {"a": 8, "f": 9}]
+    ledger = RunLedger(spark, out)
+    assert list(ledger.finished()) == ["batch-0", "batch-1", "batch-2"]
+    # A run that broke off before it was listed leaves nothing; the same link comes again, with its quotes.
+    spark.range(3).write.parquet(f"{out}/batch-3-broken")
+    more = _harvest(spark, 2023, ("h", 'Quoted "title"', None), ("i", "Gamma", "https://x/i"))
+    update_jobs.add_update(more, original, ledger, "batch-3")
+    update_jobs.add_update(arrivals[2], original, ledger, "batch-3")  # finished: adds nothing
+    rows = ledger.rows(StructType.fromDDL(update_jobs.ADDED)).collect()
+    assert {r["source_id"]: r["ID"] for r in rows} == {"a": 8, "f": 9, "i": 10}
+
+
+def test_appended_rows_show_once(spark, tmp_path):
+    master = read_table(spark, data_dir("sf0.001"), "master_records")
+    rows = K.current_master(spark, master, str(tmp_path / "none")).limit(2).withColumn("ID", F.col("ID") + 1_000_000)
+    out = str(tmp_path / "master")
+    for day, n in ((DAYS[0], 2), (DAYS[0], 2), (DAYS[1], 4)):
+        assert K.append_to_master(master, rows, out, day).count() == master.count() + n
 
 
 def test_a_rerun_without_rows_empties_its_day(spark, tmp_path):

@@ -139,14 +139,14 @@ def solr_records(body: str) -> list[dict]:
     root = parse_xml(body)
     out = []
     for doc in root.iter("doc"):
-        rec: dict[str, list] = {"labelled": []}
+        rec: dict[str, list] = {"subjects": []}
         for child in doc:
             name = child.get("name")
             if child.tag == "arr":
                 values = _texts(child, "str")
                 rec.setdefault(name, []).extend(values)
-                if name in SOLR_LABELLED:
-                    rec["labelled"].extend(f"{name}: {v}" for v in values)
+                if name == "mh" or name in SOLR_LABELLED:
+                    rec["subjects"].extend(v if name == "mh" else f"{name}: {v}" for v in values)
             elif child.tag == "str":
                 rec.setdefault(name, []).append(_text(child))
         out.append(rec)

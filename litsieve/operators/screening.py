@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions.text import blank_null, strip_edges
+from litsieve.operators.ordering import global_positions
 
 DECISION_FIELDS = ["initial_decision", "expert_decision", "exclusion_reason"]
 DECISION_DEFAULTS = {"initial_decision": "Undecided", "expert_decision": "", "exclusion_reason": ""}
@@ -175,3 +176,57 @@ def overlay_decisions(master: DataFrame, state: DataFrame) -> DataFrame:
     for f in DECISION_FIELDS:
         m = m.withColumn(f, F.when(F.col("_has"), F.col(f"s_{f}")).otherwise(F.col(f)))
     return m.drop("_has", *[f"s_{f}" for f in DECISION_FIELDS])
+
+
+# ---------------------------------------------------------------- priorities and agreement
+
+def record_words(master: DataFrame) -> DataFrame:
+    """``ID, word``: the distinct lower-cased runs of letters and digits in title and abstract."""
+    text = F.concat_ws(" ", blank_null(F.col("title")), blank_null(F.col("abstract")))
+    runs = F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}]+)"), F.lit(1))
+    return master.select("ID", F.explode(F.array_distinct(F.transform(runs, F.lower))).alias("word"))
+
+
+def screening_priority(master: DataFrame) -> DataFrame:
+    """Undecided records by how much their words resemble included rather than excluded records.
+
+    An inverted index of the decided records gives each word its log-likelihood
+    ratio.  A record's words are summed in a fixed order, so records with equal
+    words have equal scores.  Ranks come from a distributed sort.
+    """
+    decided = master.filter(F.col("initial_decision").isin("Include", "Exclude"))
+    included = F.col("initial_decision") == F.lit("Include")
+    kept, dropped = decided.agg(F.count_if(included), F.count_if(~included)).first()
+    index = record_words(decided).join(decided.select("ID", included.alias("included")), "ID").groupBy("word").agg(
+        F.count_if("included").alias("i"), F.count_if(~F.col("included")).alias("e"))
+    ratio = F.log((F.col("i") + 1) / F.lit(kept + 2)) - F.log((F.col("e") + 1) / F.lit(dropped + 2))
+    gains = index.select("word", ratio.alias("gain"))
+    waiting = master.filter(F.col("initial_decision") == F.lit("Undecided"))
+    sums = record_words(waiting).join(gains, "word").groupBy("ID").agg(
+        F.aggregate(F.array_sort(F.collect_list(F.struct("word", "gain"))), F.lit(0.0), lambda total, w: total + w["gain"])
+        .alias("score"))
+    scored = waiting.select("ID").join(sums, "ID", "left").select("ID", F.coalesce("score", F.lit(0.0)).alias("score"))
+    return global_positions(scored, [F.desc("score"), F.asc("ID")], "priority")
+
+
+def shared_decisions(state: DataFrame) -> DataFrame:
+    """Records that two reviewers both decided: ``reviewer_a, reviewer_b, ID, decision_a, decision_b``.
+
+    A reviewer has one row for a record, so a record's pairs are bounded by the
+    review's team.
+    """
+    decided = state.filter(F.col("initial_decision").isin("Include", "Exclude"))
+    one = decided.select("ID", F.col("reviewer").alias("reviewer_a"), F.col("initial_decision").alias("decision_a"))
+    two = decided.select("ID", F.col("reviewer").alias("reviewer_b"), F.col("initial_decision").alias("decision_b"))
+    return one.join(two, "ID").filter("reviewer_a < reviewer_b").select(
+        "reviewer_a", "reviewer_b", "ID", "decision_a", "decision_b")
+
+
+def reviewer_agreement(shared: DataFrame) -> DataFrame:
+    """How often every two reviewers agree, with Cohen's kappa."""
+    a, b = F.col("decision_a") == F.lit("Include"), F.col("decision_b") == F.lit("Include")
+    counts = shared.groupBy("reviewer_a", "reviewer_b").agg(
+        F.count_if(a & b).alias("both_include"), F.count_if(a & ~b).alias("only_a_includes"),
+        F.count_if(~a & b).alias("only_b_includes"), F.count_if(~a & ~b).alias("both_exclude"))
+    p, q, r, s = (F.col(c).cast("double") for c in counts.columns[2:])
+    return counts.withColumn("kappa", F.try_divide(2 * (p * s - q * r), (p + q) * (q + s) + (p + r) * (r + s)))

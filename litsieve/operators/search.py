@@ -97,6 +97,37 @@ def search_funnel(df: DataFrame, strategy: Strategy, lo: int | None = None, hi:
     return stacked
 
 
+def term_yield(df: DataFrame, strategy: Strategy, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """For each term, the rows that it matches and the results that depend on it alone.
+
+    A cluster's term is decisive for a hit that no other term of its cluster
+    matches; a NOT term is decisive for a row that only it keeps out.  All terms
+    are tried in one scan, and all counts come from one aggregate.
+    """
+    fields, terms = field_columns(), strategy.all_terms()
+    if not terms:
+        return df.sparkSession.createDataFrame([], "term_id int, cluster int, pattern string, matched long, decisive long")
+    tried = df.filter(year_in(F.col("year"), lo, hi)).select(F.array(*[
+        F.coalesce(term_hit(t, fields), F.lit(False)).cast("int") for t in terms]).alias("hits"))
+
+    def matching(cluster: int) -> Column:
+        """How many of a cluster's terms match the row."""
+        return F.expr("+".join(f"hits[{k}]" for k, t in enumerate(terms) if t.cluster == cluster) or "0")
+
+    clusters = sorted({t.cluster for t in terms} | {0})
+    counted = tried.select("hits", *[matching(c).alias(f"in_{c}") for c in clusters])
+    found = F.lit(True)
+    for c in strategy.cluster_ids:
+        found = found & (F.col(f"in_{c}") > 0)
+    hit = found if strategy.has_match_all else found & (F.col("in_0") == 0)
+    counts = [F.struct(
+        F.lit(t.term_id).alias("term_id"), F.lit(t.cluster).alias("cluster"), F.lit(t.pattern).alias("pattern"),
+        F.count_if(F.col("hits")[k] == 1).alias("matched"),
+        F.count_if((F.col("hits")[k] == 1) & (F.col(f"in_{t.cluster}") == 1) & (hit if t.cluster else found)).alias("decisive"),
+    ) for k, t in enumerate(terms)]
+    return counted.agg(F.array(*counts).alias("terms")).select(F.inline("terms"))
+
+
 def excluded_records(df: DataFrame, strategy: Strategy, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Each dropped row with the stage that dropped it (the funnel's rows)."""
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from litsieve.operators import screening as SC
 from litsieve.operators import synthesis as SY
+from litsieve.session import cut_lineage, fresh_dir
 from litsieve.tables import read_table
 
 # Standing parameters of the review's summaries.
@@ -122,3 +123,15 @@ def screening_progress_job(spark, root):
 def decisions_before(events: DataFrame, master: DataFrame, run_date: dt.date) -> DataFrame:
     cutoff = dt.datetime(run_date.year, run_date.month, run_date.day, tzinfo=dt.timezone.utc)
     return SC.apply_decisions(events.filter(F.col("received_at") < F.lit(cutoff)), master)
+
+
+def screening_priority_job(spark: SparkSession, root: str) -> DataFrame:
+    return SC.screening_priority(_master(spark, root))
+
+
+def reviewer_agreement_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Agreement of every two reviewers; the records that they dispute are written to ``out``."""
+    state = SC.apply_decisions(read_table(spark, root, "review_events"), _master(spark, root))
+    shared = cut_lineage(SC.shared_decisions(state))
+    shared.filter("decision_a <> decision_b").write.parquet(out or fresh_dir(spark, "disputed-records"))
+    return SC.reviewer_agreement(shared)

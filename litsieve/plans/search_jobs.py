@@ -42,6 +42,12 @@ def search_funnel_job(spark: SparkSession, root: str, strategy: str = DEFAULT_ST
     return S.search_funnel(bib, st, *years)
 
 
+def term_yield_job(spark: SparkSession, root: str, strategy: str = DEFAULT_STRATEGY,
+                   years: tuple[int, int] = (2018, 2026)) -> DataFrame:
+    bib, st = _inputs(spark, root, strategy)
+    return S.term_yield(bib, st, *years)
+
+
 def excluded_records_job(spark: SparkSession, root: str, strategy: str = DEFAULT_STRATEGY,
                          years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
     bib, st = _inputs(spark, root, strategy)

@@ -223,9 +223,7 @@ def read_atom(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_solr(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """WHO search results: name/value lists pivoted to one row per document."""
     tokens = tokenize(payloads, "solr_xml")
-    subject = F.replace(
-        F.array_join(F.concat(values("mh"), values("labelled")), "; "), F.lit("*"), F.lit("")
-    )
+    subject = F.replace(F.array_join(values("subjects"), "; "), F.lit("*"), F.lit(""))
     recs = records_of(tokens).select(
         "payload_id",
         first("id").alias("source_id"),

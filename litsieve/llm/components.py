@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.session import cut_lineage
 
 
+def free_finished_steps(spark: SparkSession) -> None:
+    """Lets Spark delete shuffle files and checkpoints that nothing refers to any more.
+
+    Spark does so when the driver's JVM collects garbage, which the small driver
+    objects of many short steps may not bring about before the disks are full.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component``: the smallest node that each linked node reaches.
 
@@ -29,6 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = wide.groupBy("a").agg(F.min("b").alias("m"))
         near = wide.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         edges = cut_lineage(_ordered(near))
+        del labels, both, least, wide, near
+        free_finished_steps(edges.sparkSession)
 
 
 def _ordered(links: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from litsieve.llm.components import connected_components
+from litsieve.llm.components import connected_components, free_finished_steps
 from litsieve.llm.text_blocks import Block, blocks, mix, windows, words
 from litsieve.session import cut_lineage
 
@@ -185,6 +185,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     links = _linked(keyed.withColumn("component", F.col("id")), -F.col("id"), sets, percent)
     labels = connected_components(links)
     rows = cut_lineage(_open(keyed, labels))
+    del keyed, suspects, links
+    free_finished_steps(docs.sparkSession)
     if not rows.isEmpty():
         rare = cut_lineage(_rare_shingles(sets.join(rows.select("id").distinct(), "id")))
         counts = rare.groupBy("id").agg(F.count("*").alias("rare"))
@@ -192,7 +194,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
             "common", F.col("n") - F.coalesce("rare", F.lit(0))).drop("rare"))
         middle = F.struct(F.col("common") / F.col("n"), -F.col("id"))
         labels = connected_components(labels.union(_linked(rows, middle, sets, percent)).toDF("a", "b"))
+        free_finished_steps(docs.sparkSession)
         last = cut_lineage(_possible_pairs(_open(rows.drop("component"), labels), rare, percent))
+        free_finished_steps(docs.sparkSession)
         if not last.isEmpty():
             labels = connected_components(labels.union(_confirmed(last, sets, percent)).toDF("a", "b"))
     joined = kept.join(labels, kept["id"] == labels["node"], "left").select(

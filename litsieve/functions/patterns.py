@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.text import stripped_field, tiabs
 
-MAX_TERMS = 10_000
 MATCH_ALL = "*"
 FIELDS = ("title", "abstract", "tiabs")
 
@@ -67,14 +66,7 @@ class Strategy:
 
 def load_strategy(terms: DataFrame, strategy: str) -> Strategy:
     """Read one strategy's terms (bounded configuration) and validate them."""
-    rows = (
-        terms.filter(F.col("strategy") == strategy)
-        .orderBy("term_id")
-        .limit(MAX_TERMS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"strategy {strategy!r} has more than {MAX_TERMS} terms")
+    rows = terms.filter(F.col("strategy") == strategy).orderBy("term_id").collect()
     st = Strategy(strategy)
     for r in rows:
         t = Term(

@@ -55,34 +55,29 @@ def evidence_references(master: DataFrame, codebook: DataFrame, variables: list[
         "ID",
         *[_export_text(values.get(name, F.lit(""))).alias(name) for name in CITATION_FIELDS],
         F.transform(F.coalesce(F.col("codes"), F.array().cast("array<bigint>")),
-                    lambda c: F.struct(c.alias("AttributeId"))).alias("Codes"),
+                    lambda c: F.struct(c.alias("AttributeId"), F.array().cast("array<string>").alias("ItemAttributeFullTextDetails"))
+                    ).alias("Codes"),
         F.array().cast("array<string>").alias("Outcomes"),
     )
     return refs
 
 
 def code_tree(codebook: DataFrame, set_name: str = "Evidence map") -> DataFrame:
-    """One row: the code set with each variable and its labels as children."""
+    """One row: the code set with each variable and its labels as children, nested as in the exchange format."""
     labels = codebook.filter(F.col("parent_id").isNotNull()).groupBy(F.col("parent_id").alias("code_id")).agg(
         F.sort_array(F.collect_list(F.struct("code_id", "label"))).alias("kids")
     )
     variables = codebook.filter(F.col("parent_id").isNull()).join(labels, "code_id", "left")
-    attrs = variables.select(
-        F.struct(
-            F.col("code_id").alias("AttributeId"),
-            F.col("variable").alias("AttributeName"),
-            F.transform(
-                F.coalesce(F.col("kids"), F.array().cast("array<struct<code_id:bigint,label:string>>")),
-                lambda k: F.struct(k["code_id"].alias("AttributeId"), k["label"].alias("AttributeName")),
-            ).alias("Attributes"),
-        ).alias("a")
-    )
-    return attrs.agg(
-        F.struct(
-            F.lit(set_name).alias("SetName"),
-            F.transform(F.sort_array(F.collect_list("a")), lambda a: a).alias("Attributes"),
-        ).alias("CodeSet")
+    children = F.transform(
+        F.coalesce(F.col("kids"), F.array().cast("array<struct<code_id:bigint,label:string>>")),
+        lambda k: F.struct(k["code_id"].alias("AttributeId"), k["label"].alias("AttributeName")),
     )
+    attrs = variables.select(F.struct(
+        F.col("code_id").alias("AttributeId"), F.col("variable").alias("AttributeName"),
+        F.struct(children.alias("AttributesList")).alias("Attributes"),
+    ).alias("a"))
+    tree = F.struct(F.sort_array(F.collect_list("a")).alias("AttributesList"))
+    return attrs.agg(F.array(F.struct(F.lit(set_name).alias("SetName"), tree.alias("Attributes"))).alias("CodeSets"))
 
 
 def export_evidence_map(master: DataFrame, variables: list[str], out_dir: str) -> DataFrame:
@@ -136,6 +131,8 @@ NO_AUTHORS = "No authors listed"
 def record_view(master: DataFrame) -> DataFrame:
     """Browse table: readable column names, a clickable link, placeholders."""
     link = _blank("link")
+    for sign, entity in (("&", "&amp;"), ('"', "&quot;"), ("<", "&lt;"), (">", "&gt;")):
+        link = F.replace(link, F.lit(sign), F.lit(entity))
     return master.select(
         F.col("ID"),
         F.col("title").alias("Title"),

@@ -25,7 +25,6 @@ FREE_TEXT = ["q2", "q4", "q10", "q13", "q15", "q18", "q20", "q22", "q25", "q27",
              "q38", "q40", "q43", "q44"]
 
 CHOICE_SEP = ", "
-MAX_YEARS = 10_000  # four-digit years: a proven bound on the year dimension
 
 
 def pub_year(c: str = "q48") -> Column:
@@ -99,15 +98,8 @@ def tag_by_year(master: DataFrame, question: str) -> DataFrame:
         .select("ID", "year", "label").distinct()
         .groupBy("year", "label").agg(F.count(F.lit(1)).alias("n"))
     )
-    years = [
-        r["year"]
-        for r in base.filter(F.col("year").isNotNull()).select("year").distinct().limit(MAX_YEARS + 1).collect()
-    ]
-    if len(years) > MAX_YEARS:
-        raise ValueError("more distinct years than four digits allow")
-    grid = labels.select("label").distinct().withColumn(
-        "year", F.explode(F.array(*[F.lit(int(y)) for y in years]) if years else F.array().cast("array<int>"))
-    )
+    years = base.filter(F.col("year").isNotNull()).agg(F.collect_set("year")).scalar()
+    grid = labels.select("label").distinct().withColumn("year", F.explode(years))
     return (
         grid.join(counts, ["year", "label"], "left")
         .select(F.col("year").cast("int"), "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
@@ -158,9 +150,8 @@ def exclusion_reason_counts(master: DataFrame) -> DataFrame:
         master.filter((F.col("expert_decision") == F.lit("Exclude")) & reason.isNotNull() & (reason != F.lit("")))
         .groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("n"))
     )
-    # Ranked over the aggregated reasons (one row per reason).
-    w = Window.orderBy(F.desc("n"), F.asc("reason"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    # Reasons are free text, so there may be many.
+    return global_positions(counts, [F.desc("n"), F.asc("reason")], "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 PRISMA_STEPS = ["identified", "screened", "abstract_excluded", "full_text", "full_text_excluded", "included"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.patterns import load_strategy
 from litsieve.operators import search as S
-from litsieve.session import fresh_dir
+from litsieve.session import cut_lineage, fresh_dir
 from litsieve.sinks.files import write_results_csv
 from litsieve.tables import read_table
 
@@ -31,7 +31,8 @@ def systematic_search_job(spark: SparkSession, root: str, strategy: str = DEFAUL
                           years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
     """The search's hits, which are also written as CSV: one per source and one for all."""
     bib, st = _inputs(spark, root, strategy)
-    hits = S.systematic_search(bib, st, *years)
+    # Searched once; the files and the returned rows are read from the hits.
+    hits = cut_lineage(S.systematic_search(bib, st, *years))
     write_results_csv(hits, fresh_dir(spark, "search-hits"))
     return hits
 

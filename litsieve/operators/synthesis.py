@@ -106,6 +106,35 @@ def tag_by_year(master: DataFrame, question: str) -> DataFrame:
     )
 
 
+def label_combinations(master: DataFrame, questions: list[str] = MULTI_CHOICE) -> DataFrame:
+    """Each included study once for every two labels that it has for two questions."""
+    labels = explode_answers(included(master), questions).select("ID", "question", "label").distinct()
+    one, two = (labels.select("ID", F.col("question").alias(f"question_{x}"), F.col("label").alias(f"label_{x}")) for x in "ab")
+    return one.join(_question_pairs(master, questions), "question_a").join(two, ["ID", "question_b"]).select(
+        "question_a", "label_a", "question_b", "label_b", "ID")
+
+
+def evidence_gap_map(master: DataFrame, combinations: DataFrame, questions: list[str] = MULTI_CHOICE) -> DataFrame:
+    """How many included studies have each combination of two questions' labels, also where none has.
+
+    ``combinations`` are those of ``label_combinations``.  Labels meet through
+    the table of question pairs, so the grid holds only what is returned.
+    """
+    labels = explode_answers(included(master), questions).select("question", "label").distinct()
+    grid = (
+        _question_pairs(master, questions)
+        .join(labels.toDF("question_a", "label_a"), "question_a").join(labels.toDF("question_b", "label_b"), "question_b")
+    )
+    cell = ["question_a", "label_a", "question_b", "label_b"]
+    counts = combinations.groupBy(*cell).agg(F.count("*").alias("studies"))
+    return grid.join(counts, cell, "left").select(*cell, F.coalesce("studies", F.lit(0)).cast("bigint").alias("studies"))
+
+
+def _question_pairs(master: DataFrame, questions: list[str]) -> DataFrame:
+    pairs = [(a, b) for k, a in enumerate(questions) for b in questions[k + 1:]]
+    return master.sparkSession.createDataFrame(pairs, "question_a string, question_b string")
+
+
 def positive_share(master: DataFrame, questions: list[str] = YES_NO) -> DataFrame:
     long = _long_answers(included(master), questions, ["ID"])
     ans = strip_edges(F.col("cell"))

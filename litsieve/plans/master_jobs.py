@@ -135,3 +135,11 @@ def reviewer_agreement_job(spark: SparkSession, root: str, out: str | None = Non
     shared = cut_lineage(SC.shared_decisions(state))
     shared.filter("decision_a <> decision_b").write.parquet(out or fresh_dir(spark, "disputed-records"))
     return SC.reviewer_agreement(shared)
+
+
+def evidence_gap_map_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Included studies per combination of labels; the studies behind each one are written to ``out``."""
+    master, path = _master(spark, root), out or fresh_dir(spark, "combined-studies")
+    found = SY.label_combinations(master)
+    found.write.parquet(path)
+    return SY.evidence_gap_map(master, spark.read.schema(found.schema).parquet(path))

@@ -109,6 +109,13 @@ def test_labels_by_year_with_empty_cells(master):
     assert SY.tag_by_year(master.where("ID = 4"), "q1").collect() == []
 
 
+def test_gaps_between_labels_of_two_questions(master):
+    rows = master.where("ID <= 3 or ID = 5").withColumn("q3", F.expr("decode(ID, 1, 'x, y, x', 3, 'z', '')"))
+    got = SY.evidence_gap_map(rows, SY.label_combinations(rows, ["q1", "q3", "q5"]), ["q1", "q3", "q5"])
+    assert {tuple(r) for r in got.collect()} == {
+        ("q1", a, "q3", b, int(b != "z")) for a in ("alpha", "beta") for b in "xyz"}
+
+
 def test_yes_shares(master):
     got = {r["question"]: tuple(r)[1:] for r in SY.positive_share(master, ["q14", "q16"]).collect()}
     assert got == {"q14": (2, 3, pytest.approx(2 / 3)), "q16": (0, 0, None)}

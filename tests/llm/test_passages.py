@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from litsieve.llm.passages import remove_repeats
+from litsieve.llm.passages import MIN_WORDS, NEAR, remove_repeats
 
 
 def test_planted_passages_are_removed_once(spark):
@@ -68,5 +68,47 @@ def test_rows_of_one_id_lose_only_their_own_repeats(spark):
     assert sorted(map(tuple, got)) == [(1, text("a")), (2, ""), (2, text("b"))]
 
 
+def test_removals_equal_a_comparison_of_all_runs(spark):
+    rng = random.Random(5)
+    fresh = lambda n: [f"{rng.randrange(1 << 40):x}" for _ in range(n)]
+    passages = [fresh(90) for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        parts = []
+        for passage in rng.sample(passages, 3):
+            start = rng.randrange(60)
+            parts += [*fresh(rng.randrange(4)), *passage[start:start + rng.randrange(10, 90)]]
+        texts.append(parts)
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = dict(remove_repeats(docs.repartition(5)).collect())
+    runs = lambda words, n: [(k, tuple(words[k:k + n])) for k in range(len(words) - n + 1)]
+    long = MIN_WORDS + 3 * NEAR
+    short_seen, long_seen = set(), set()
+    for k, text in enumerate(texts):
+        gone = set(text) - set(got[k].split())
+        allowed = {w for _, run in runs(text, MIN_WORDS) if run in short_seen for w in run}
+        wanted = {w for _, run in runs(text, long) if run in long_seen for w in run[NEAR - 1:1 - NEAR]}
+        assert wanted <= gone <= allowed
+        short_seen |= {run for _, run in runs(text, MIN_WORDS)}
+        long_seen |= {run for _, run in runs(text, long)}
+
+
+def test_insertions_leave_the_rest_of_a_copy_recognisable(spark):
+    text = [f"w{k * k}" for k in range(400)]
+    edited = ["new", "start", *text[:150], "inserted", *text[150:300], *text[303:]]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(edited))], "doc_id long, text string")
+    left = dict(remove_repeats(docs).collect())[2].split()
+    assert {"new", "start", "inserted"} <= set(left)
+    assert len(left) <= 3 + 6 * (NEAR - 1)
+
+
+def test_other_columns_may_have_any_name(spark):
+    names = ["doc_id", "text", "id", "seen", "_id", "_seen", "row", "digest", "a.b"]
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text, *range(7)), (2, text, *range(7))], names)
+    got = sorted(map(tuple, remove_repeats(docs).collect()))
+    assert got == [(1, text, *range(7)), (2, "", *range(7))]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string"), report=True).collect() == []

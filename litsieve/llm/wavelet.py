@@ -4,9 +4,10 @@ Documents are encoded with the tokenizers library, each followed by an end id,
 and written in ascending order of their id.  A shard holds up to
 ``SHARD_TOKENS`` tokens (or one longer document) as a wavelet matrix: one
 bit-plane for each bit of an id, highest first, each plane over the tokens as
-the planes before it have stably sorted them.  Counts of ones per 64 bits make
-rank a constant number of steps, so one compressed file answers which token
-stands at a position, how often a token occurs in a range, and where.
+the planes before it have stably sorted them.  The file also holds the ones
+before every 512 bits of a plane.  With them, rank reads eight words and select
+adds a binary search, so one compressed file answers which token stands at a
+position, how often a token occurs in a range, and where.
 
 The text is shuffled once, by ranges of document ids; encoding and writing then
 stream through each range.  Shards are rows of a Parquet table in the shared
@@ -21,14 +22,13 @@ from __future__ import annotations
 
 import json
 import struct
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,37 +37,63 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from litsieve.llm.text_blocks import blocks
 
 SHARD_TOKENS = 1 << 20
-PIECE_CACHE_ENTRIES = 800_000
-_MAGIC = b"WMX1"
+WORD_CACHE_ENTRIES = 800_000
+_WORDS = 8  # 64-bit words between two stored counts
+_MAGIC = b"WMX2"
 _HEAD = struct.Struct("<4sIQQ")  # magic, planes, tokens, documents
 
 
 class WaveletMatrix:
     """Rank, select and access over a sequence of ids below ``2 ** planes``."""
 
-    def __init__(self, n: int, zeros: np.ndarray, planes: list[np.ndarray]) -> None:
+    def __init__(self, n: int, zeros: np.ndarray, planes: list[np.ndarray], ones: list[np.ndarray]) -> None:
         self.n, self.zeros, self.planes = n, zeros, planes
-        self._ones: list[np.ndarray] = []
+        self.ones = ones  # of each plane: ones before every block of words, and in all
 
     @classmethod
     def build(cls, ids: np.ndarray, planes: int) -> WaveletMatrix:
-        rows, zeros = [], np.zeros(planes, dtype=np.int64)
+        rows, ones, zeros = [], [], np.zeros(planes, dtype=np.int64)
         for level in range(planes):
             bit = (ids >> (planes - 1 - level) & 1).astype(bool)
             rows.append(_words_of(bit))
+            counts = np.bitwise_count(rows[-1]).reshape(-1, _WORDS).sum(axis=1, dtype=np.int64)
+            ones.append(np.concatenate([[0], np.cumsum(counts)]))
             low = ids[~bit]
             zeros[level] = len(low)
             ids = np.concatenate([low, ids[bit]])
-        return cls(len(ids), zeros, rows)
+        return cls(len(ids), zeros, rows, ones)
 
     def _rank(self, level: int, at: np.ndarray) -> np.ndarray:
         """Ones before each position of a plane."""
-        if not self._ones:
-            for plane in self.planes:
-                self._ones.append(np.concatenate([[0], np.cumsum(np.bitwise_count(plane), dtype=np.int64)]))
-        word, bit = at >> 6, (at & 63).astype(np.uint64)
-        padded = np.append(self.planes[level], np.uint64(0))
-        return self._ones[level][word] + np.bitwise_count(padded[word] & (np.uint64(1) << bit) - np.uint64(1))
+        block, inside = at // (64 * _WORDS), at % (64 * _WORDS)
+        before = self.ones[level][block]
+        for k in range(_WORDS):
+            bits = np.clip(inside - 64 * k, 0, 64)
+            some = np.flatnonzero(bits)
+            mask = ~np.uint64(0) >> (64 - bits[some]).astype(np.uint64)
+            before[some] += np.bitwise_count(self.planes[level][block[some] * _WORDS + k] & mask)
+        return before
+
+    def _select(self, level: int, bit: int, order: np.ndarray) -> np.ndarray:
+        """Where the ones or zeros of a plane stand that have the given numbers, counted from 0."""
+        counts = self.ones[level]
+        if not bit:
+            counts = np.arange(len(counts)) * (64 * _WORDS) - counts
+        block = np.searchsorted(counts, order, side="right") - 1
+        left, word = order - counts[block], block * _WORDS
+        plane = self.planes[level] if bit else ~self.planes[level]
+        for _ in range(_WORDS - 1):
+            held = np.bitwise_count(plane[word])
+            further = left >= held
+            left, word = left - np.where(further, held, 0), word + further
+            if not further.any():
+                break
+        low = np.zeros(len(order), dtype=np.uint64)  # halve the word until one bit is left
+        for width in (32, 16, 8, 4, 2, 1):
+            held = np.bitwise_count(plane[word] >> low & np.uint64((1 << width) - 1))
+            further = left >= held
+            left, low = left - np.where(further, held, 0), low + np.where(further, width, 0).astype(np.uint64)
+        return word * 64 + low.astype(np.int64)
 
     def access(self, at: np.ndarray) -> np.ndarray:
         """The ids at some positions."""
@@ -97,11 +123,8 @@ class WaveletMatrix:
         """All positions of a token: select, walked back from the last plane to the first."""
         at = np.arange(*self._interval(token, 0, self.n))
         for level in reversed(range(len(self.planes))):
-            bit = _bits_of(self.planes[level], self.n)
-            if token >> (len(self.planes) - 1 - level) & 1:
-                at = np.flatnonzero(bit)[at - self.zeros[level]]
-            else:
-                at = np.flatnonzero(~bit)[at]
+            bit = token >> (len(self.planes) - 1 - level) & 1
+            at = self._select(level, bit, at - self.zeros[level] if bit else at)
         return at
 
     def tokens(self) -> np.ndarray:
@@ -116,9 +139,10 @@ class WaveletMatrix:
         return ids
 
     def to_bytes(self, ends: np.ndarray) -> bytes:
-        """The file: header, zeros per plane, document ends, then every plane, compressed."""
+        """The file: header, zeros per plane, document ends, counts of ones, then every plane, compressed."""
         codec = pa.Codec("zstd")
-        parts = [np.asarray(ends, dtype=np.int64).tobytes(), *(plane.tobytes() for plane in self.planes)]
+        parts = [np.asarray(ends, dtype=np.int64).tobytes(), np.concatenate(self.ones).tobytes(),
+                 *(plane.tobytes() for plane in self.planes)]
         packed = [codec.compress(part, asbytes=True) for part in parts]
         sizes = np.array([len(part) for part in packed], dtype=np.int64)
         head = _HEAD.pack(_MAGIC, len(self.planes), self.n, len(ends))
@@ -131,68 +155,108 @@ class WaveletMatrix:
         if magic != _MAGIC:
             raise ValueError("not a wavelet-matrix file")
         zeros = np.frombuffer(file, dtype=np.int64, count=planes, offset=_HEAD.size)
-        sizes = np.frombuffer(file, dtype=np.int64, count=planes + 1, offset=_HEAD.size + 8 * planes)
-        at, codec, parts = _HEAD.size + 8 * (2 * planes + 1), pa.Codec("zstd"), []
-        for k, size in enumerate(sizes.tolist()):
-            length = 8 * (documents if k == 0 else -(-n // 64))
-            parts.append(codec.decompress(file[at:at + size], length, asbytes=True) if length else b"")
+        sizes = np.frombuffer(file, dtype=np.int64, count=planes + 2, offset=_HEAD.size + 8 * planes)
+        at, codec, parts = _HEAD.size + 8 * (2 * planes + 2), pa.Codec("zstd"), []
+        counted = -(-n // (64 * _WORDS))
+        for size, length in zip(sizes.tolist(), [documents, planes * (counted + 1), *[counted * _WORDS] * planes]):
+            data = codec.decompress(file[at:at + size], 8 * length, asbytes=True) if length else b""
+            parts.append(np.frombuffer(data, dtype=np.uint64))
             at += size
-        return cls(n, zeros, [np.frombuffer(p, dtype=np.uint64) for p in parts[1:]]), np.frombuffer(parts[0], np.int64)
+        ends, ones = (part.view(np.int64) for part in parts[:2])
+        return cls(n, zeros, parts[2:], list(ones.reshape(planes, -1))), ends
 
 
 def _words_of(bit: np.ndarray) -> np.ndarray:
     packed = np.packbits(bit, bitorder="little")
-    return np.pad(packed, (0, -len(packed) % 8)).view(np.uint64)
+    return np.pad(packed, (0, -len(packed) % (8 * _WORDS))).view(np.uint64)
 
 
 def _bits_of(plane: np.ndarray, n: int) -> np.ndarray:
     return np.unpackbits(plane.view(np.uint8), count=n, bitorder="little").view(bool)
 
 
-class LibraryPieces(dict):
-    """Ids of pre-tokenised pieces as the tokenizers library gives them, each distinct piece encoded once.
+class LibraryWords(dict):
+    """Numbers white-space separated words and keeps the ids that the tokenizers library gives each.
 
-    A text is split by the tokenizer file's own pattern after its own
-    normalisation.  Texts that contain a special token go to the library whole.
+    The tokenizer must drop white space and merge only within words.  New words
+    are then encoded side by side, with a control character between them whose
+    id shows where the next word begins.
     """
 
+    _BETWEEN = b" \x01 "
+
     def __init__(self, spec: str) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
-        rules = json.loads(spec)
         self.library = Tokenizer.from_str(spec)
-        self.library.no_padding()
-        self.library.no_truncation()
-        self._split = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self._special = [t["content"] for t in rules["added_tokens"]]
-
-    def _pieces(self, text: str) -> list[str]:
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return self._split(text.lower())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
-        if len(self) > PIECE_CACHE_ENTRIES:
-            self.clear()
-        split = [None if any(s in text for s in self._special) else self._pieces(text) for text in texts]
-        new = list({piece for found in split for piece in found or () if piece not in self})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            self.update(zip(part, self._whole(part)))
-        return [self._whole([text])[0] if found is None else b"".join(map(self.__getitem__, found))
-                for text, found in zip(texts, split)]
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        coded = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(c.ids, dtype=np.uint32).tobytes() for c in coded]
+        rules = json.loads(spec)
+        if [n["type"] for n in rules["normalizer"]["normalizers"]] != ["NFC", "Replace", "Lowercase"]:
+            raise ValueError("the tokenizer file asks for steps that this encoder does not have")
+        # Of these steps, only lower case changes an ASCII word.
+        self._ascii_library = Tokenizer.from_str(json.dumps(rules | {"normalizer": None}))
+        for library in (self.library, self._ascii_library):
+            library.no_padding()
+            library.no_truncation()
+        self._mark, = self.library.encode("\x01", add_special_tokens=False).ids
+        self._special = [t["content"].encode() for t in rules["added_tokens"]]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.clear()
+        self._new: list[bytes] = []
+        self._ids, self._edges = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self._new.append(word)
+        return number
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text begins and ends in them."""
+        if len(self) > WORD_CACHE_ENTRIES:
+            self._forget()
+        split = [text.split() for text in texts]
+        bounds = np.cumsum([0, *map(len, split)])
+        number = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=bounds[-1])
+        if self._new:
+            self._learn()
+        first = self._edges[number]
+        size = self._edges[number + 1] - first
+        ends = np.concatenate([[0], np.cumsum(size)])
+        return self._ids[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])], ends[bounds]
+
+    def _learn(self) -> None:
+        """Encodes the words that are new since the last call."""
+        new, self._new = self._new, []
+        found: list[np.ndarray] = [self._ids[:0]] * len(new)
+        plain, other, alone = [], [], []
+        for k, word in enumerate(new):
+            if b"\x01" in word or any(s in word for s in self._special):
+                alone.append(k)
+            else:
+                (plain if word.isascii() else other).append(k)
+        for k in alone:
+            found[k] = np.array(self.library.encode(new[k].decode(), add_special_tokens=False).ids, dtype=np.uint32)
+        for library, chosen in ((self._ascii_library, plain), (self.library, other)):
+            groups = [chosen[at:at + 100] for at in range(0, len(chosen), 100)]
+            texts = [self._BETWEEN.join(new[k] for k in group) for group in groups]
+            if library is self._ascii_library:
+                texts = [text.lower() for text in texts]
+            coded = library.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+            for group, code in zip(groups, coded):
+                ids = np.array(code.ids, dtype=np.uint32)
+                marks = np.flatnonzero(ids == self._mark).tolist()
+                for k, a, b in zip(group, [0, *(m + 1 for m in marks)], [*marks, len(ids)], strict=True):
+                    found[k] = ids[a:b]
+        self._edges = np.concatenate([self._edges, self._edges[-1] + np.cumsum([len(ids) for ids in found])])
+        self._ids = np.concatenate([self._ids, *found])
 
 
 @lru_cache(maxsize=1)
-def _library(spec: str) -> LibraryPieces:
-    """One encoder for all tasks of a Python worker, which meet many pieces again."""
-    return LibraryPieces(spec)
+def _library(spec: str) -> LibraryWords:
+    """One encoder for all tasks of a Python worker, which meet many words again."""
+    return LibraryWords(spec)
 
 
 def write_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, id_col: str = "doc_id",
@@ -226,7 +290,8 @@ def write_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, i
         for batch in batches:
             for block in blocks(batch.column(1)):
                 data, edges = block.data.tobytes(), block.edges
-                coded = [c + end for c in library.encode([data[a:b].decode() for a, b in zip(edges[:-1], edges[1:])])]
+                ids, cuts = library.encode([data[a:b] for a, b in zip(edges[:-1], edges[1:])])
+                coded = [ids[a:b].tobytes() + end for a, b in zip(cuts[:-1], cuts[1:])]
                 names.append(batch.column(0).slice(block.first, len(block)))
                 texts += coded
                 size += sum(map(len, coded)) // 4

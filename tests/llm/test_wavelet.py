@@ -24,6 +24,20 @@ def test_matrix_answers_like_an_array(n):
         assert matrix.count(token, n // 3, n // 2) == (ids[n // 3:n // 2] == token).sum()
 
 
+def test_words_are_encoded_as_by_the_library(monkeypatch):
+    monkeypatch.setattr(wavelet, "WORD_CACHE_ENTRIES", 300)
+    with open(bpe.default_tokenizer(), encoding="utf-8") as file:
+        encoder = wavelet.LibraryWords(file.read())
+    rng = np.random.default_rng(3)
+    letters = [*"aB'sΣ9.,\x01\x1c\x85 \n\u0308\ua82c\u0c5c\u1c89\u00a0漢é", "<|endoftext|>", " ", "I'LL"]
+    texts = ["".join(rng.choice(letters, rng.integers(0, 12))) for _ in range(3000)]
+    library = Tokenizer.from_file(bpe.default_tokenizer())
+    for at in range(0, len(texts), 500):
+        ids, cuts = encoder.encode([t.encode() for t in texts[at:at + 500]])
+        for text, a, b in zip(texts[at:], cuts[:-1], cuts[1:]):
+            assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_documents_come_back_in_order(spark, tmp_path):
     texts = {5: "The cat sat.", 1: None, 9: "", 3: "don't " * 50, 4: "The cat sat.", 7: "é 漢字 <|endoftext|>x", 8: "a b"}
     library = Tokenizer.from_file(bpe.default_tokenizer())

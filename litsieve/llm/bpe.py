@@ -18,8 +18,8 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -28,6 +28,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from tokenizers import Tokenizer
 
 from litsieve.llm.text_blocks import blocks
 
@@ -71,21 +72,23 @@ class WordEncoder(dict):
         self._rank = {pair: rank for rank, pair in enumerate(self._pair)}
         self._merged = [c for _, _, c in pairs]
         self._special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-        self._known: dict[str, list[int]] = {}
+        self._special_parts = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")").split
+        self._spec = spec
+        self._byte = {letter: byte for byte, letter in enumerate(letters)}
+        self._known: dict[bytes, list[int]] = {}
         self.strings = {i: s for s, i in (ids | self._special).items()}
 
+    @cached_property
+    def _rules(self) -> Tokenizer:
+        return Tokenizer.from_str(self._spec)
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= WORD_CACHE_ENTRIES:
             self.clear()
             self._known.clear()
-        text = word.decode()
         found: list[int] = []
-        while text:
-            at, name = min(((text.find(s), s) for s in self._special if s in text), default=(len(text), ""))
-            found += self._encode(text[:at])
-            if name:
-                found.append(self._special[name])
-            text = text[at + len(name):]
+        for part in self._special_parts(word.decode()):
+            found += [self._special[part]] if part in self._special else self._encode(part)
         self[word] = out = np.array(found, dtype=np.int32).tobytes()
         return out
 
@@ -94,14 +97,16 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def _encode(self, text: str) -> list[int]:
-        if not text.isascii():
-            # Letters are folded one by one, so a final sigma is an ordinary one.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        if text.isascii():
+            pieces = map(str.encode, self._pieces(text.lower()))
+        else:  # the library's own tables say which characters are letters, and how they are folded
+            split = self._rules.pre_tokenizer.pre_tokenize_str(self._rules.normalizer.normalize_str(text))
+            pieces = (bytes(map(self._byte.__getitem__, letters)) for letters, _ in split)
         found: list[int] = []
-        for piece in self._pieces(text.lower()):
+        for piece in pieces:
             ids = self._known.get(piece)
             if ids is None:
-                ids = self._known[piece] = self.merge(piece.encode())
+                ids = self._known[piece] = self.merge(piece)
             found += ids
         return found
 

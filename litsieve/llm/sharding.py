@@ -19,6 +19,8 @@ read; an empty table stays empty.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -86,19 +88,31 @@ def _ranges(rows: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
 
 
 def _sampled(rows: DataFrame, pieces: int) -> list[tuple]:
-    """Keys at the quantiles of a size-weighted sample of ``pieces * SAMPLE_PER_RANGE`` rows."""
+    """Keys at the quantiles of a size-weighted sample of about ``pieces * SAMPLE_PER_RANGE`` rows.
+
+    Each row is drawn by itself, so only the sample leaves the executors.
+    """
+    total = rows.agg(F.sum("size")).first()[0] or 1
     chance = (F.xxhash64("row", F.lit(pieces)).bitwiseAND((1 << 52) - 1) + 1) / F.lit(float(1 << 52))
-    drawn = rows.orderBy(-F.log(chance) / F.col("size")).limit(pieces * SAMPLE_PER_RANGE).select("id", "row")
+    drawn = rows.where(-F.log(chance) / F.col("size") < pieces * SAMPLE_PER_RANGE / total).select("id", "row")
     keys = sorted((tuple(r) for r in drawn.collect()), key=lambda s: (s[0] is not None, s))
     return [keys[len(keys) * k // pieces] for k in range(1, pieces)] if len(keys) >= pieces else keys
 
 
 def _range_of(rows: DataFrame, splitters: list[tuple]) -> Column:
-    """How many splitters are at or below a row's key."""
+    """How many splitters are at or below a row's key.
+
+    Every ``step``-th splitter is compared first, then those behind the last
+    one found: twice the square root of their number instead of all.
+    """
     if not splitters:
         return F.lit(0)
     kind = rows.schema["id"].dataType.simpleString()
-    ids = F.lit([s[0] for s in splitters]).cast(f"array<{kind}>")
-    places = F.lit([s[1] for s in splitters]).cast("array<bigint>")
-    keys = F.zip_with(ids, places, lambda i, r: F.struct(i.alias("id"), r.alias("row")))
-    return F.size(F.filter(keys, lambda key: key <= F.struct("id", "row")))
+    keys = [F.struct(F.lit(i).cast(kind).alias("id"), F.lit(r).cast("long").alias("row")) for i, r in splitters]
+    step = math.isqrt(len(keys) - 1) + 1
+
+    def passed(some: Column) -> Column:
+        return F.size(F.filter(some, lambda key: key <= F.struct("id", "row")))
+
+    coarse = passed(F.array(*keys[step - 1::step])) * step
+    return coarse + passed(F.slice(F.array(*keys), coarse + 1, step))

@@ -173,6 +173,16 @@ def test_pointers_round_trip():
         assert trie_model.Pointers.build(np.array(values)).values().tolist() == values
 
 
+def test_rows_fall_between_their_splitters(spark):
+    keys = [(None, 3), (-2, 0), (4, 1), (4, 5), (9, 9), (12, 0), (12, 2)]
+    rows = spark.createDataFrame([(i, r) for i in (None, -3, -2, 4, 8, 12, 13) for r in range(0, 10, 2)], "id long, row long")
+    order = lambda key: (key[0] is not None, key)
+    for n in range(1, len(keys) + 1):
+        for row in rows.withColumn("range", sharding._range_of(rows, keys[:n])).collect():
+            at = (row["id"], row["row"])
+            assert row["range"] == sum(order(key) < order(at) or key == at for key in keys[:n])
+
+
 def test_pairs_of_a_frequent_word_are_spread_over_shards(spark):
     text, shards = " ".join(f"the w{k}" for k in range(8000)), 8
     rows = spark.createDataFrame([(text, 0), ("other " * 20_000, 1)], "text string, block long")

@@ -21,6 +21,7 @@ empty table gives an empty table; other columns are not read.
 from __future__ import annotations
 
 import json
+import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -193,11 +194,9 @@ class LibraryWords(dict):
         rules = json.loads(spec)
         if [n["type"] for n in rules["normalizer"]["normalizers"]] != ["NFC", "Replace", "Lowercase"]:
             raise ValueError("the tokenizer file asks for steps that this encoder does not have")
-        # Of these steps, only lower case changes an ASCII word.
-        self._ascii_library = Tokenizer.from_str(json.dumps(rules | {"normalizer": None}))
-        for library in (self.library, self._ascii_library):
-            library.no_padding()
-            library.no_truncation()
+        self._normalizer = self.library.normalizer
+        self.library.no_padding()
+        self.library.no_truncation()
         self._mark, = self.library.encode("\x01", add_special_tokens=False).ids
         self._special = [t["content"].encode() for t in rules["added_tokens"]]
         self._forget()
@@ -238,12 +237,14 @@ class LibraryWords(dict):
                 (plain if word.isascii() else other).append(k)
         for k in alone:
             found[k] = np.array(self.library.encode(new[k].decode(), add_special_tokens=False).ids, dtype=np.uint32)
-        for library, chosen in ((self._ascii_library, plain), (self.library, other)):
+        for chosen in (plain, other):
             groups = [chosen[at:at + 100] for at in range(0, len(chosen), 100)]
             texts = [self._BETWEEN.join(new[k] for k in group) for group in groups]
-            if library is self._ascii_library:
+            if chosen is plain:  # of the normaliser's steps, only lower case changes an ASCII word
                 texts = [text.lower() for text in texts]
-            coded = library.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+                self.library.normalizer = None
+            coded = self.library.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+            self.library.normalizer = self._normalizer
             for group, code in zip(groups, coded):
                 ids = np.array(code.ids, dtype=np.uint32)
                 marks = np.flatnonzero(ids == self._mark).tolist()
@@ -256,6 +257,7 @@ class LibraryWords(dict):
 @lru_cache(maxsize=1)
 def _library(spec: str) -> LibraryWords:
     """One encoder for all tasks of a Python worker, which meet many words again."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and every thread keeps memory of its own
     return LibraryWords(spec)
 
 

@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.functions.links import normalize_link
-from litsieve.functions.text import blank_null, strip_edges
+from litsieve.functions.links import SEARCH_PREFIX, normalize_link
+from litsieve.functions.text import blank_null, is_missing, strip_edges
 from litsieve.operators.ordering import global_positions
 from litsieve.tables import HARVEST_ORDER, QUESTIONS
 
@@ -95,6 +95,29 @@ def enrich_abstracts(bib: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+COMPLETED = ["abstract", "authors", "subject"]
+
+
+def complete_records(master: DataFrame, bib: DataFrame) -> DataFrame:
+    """Master records with missing abstracts, authors and subjects taken from harvested copies.
+
+    Copies have the same normalized link; a web search for a title identifies
+    no work, so it has none.  Each field comes from the earliest copy that has
+    it, so that a later harvest never changes what an earlier one filled in.
+    ``filled`` names the fields that a copy supplied.
+    """
+    copies = with_link_norm(bib).where(~F.col("link_norm").startswith(SEARCH_PREFIX)).groupBy("link_norm").agg(*[
+        F.min(F.when(~is_missing(c), F.struct("harvested_at", "source", "source_id", F.col(c).alias("value")))
+              )["value"].alias(f"copy_{c}") for c in COMPLETED])
+    rows = with_link_norm(master.select("ID", "link", "title", *COMPLETED)).join(copies, "link_norm", "left")
+    filled = [F.when(is_missing(c) & F.col(f"copy_{c}").isNotNull(), F.lit(c)) for c in COMPLETED]
+    return rows.select(
+        "ID",
+        *[F.when(is_missing(c), blank_null(f"copy_{c}")).otherwise(F.col(c)).alias(c) for c in COMPLETED],
+        F.array_compact(F.array(*filled)).alias("filled"),
+    )
+
+
 def blank_answers() -> F.Column:
     """q0..q60 all '' except q12 and q13, which start as 'False'."""
     items = []

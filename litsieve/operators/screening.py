@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.text import blank_null, strip_edges
 from litsieve.operators.ordering import global_positions
+from litsieve.tables import QUESTIONS
 
 DECISION_FIELDS = ["initial_decision", "expert_decision", "exclusion_reason"]
 DECISION_DEFAULTS = {"initial_decision": "Undecided", "expert_decision": "", "exclusion_reason": ""}
@@ -230,3 +231,42 @@ def reviewer_agreement(shared: DataFrame) -> DataFrame:
         F.count_if(~a & b).alias("only_b_includes"), F.count_if(~a & ~b).alias("both_exclude"))
     p, q, r, s = (F.col(c).cast("double") for c in counts.columns[2:])
     return counts.withColumn("kappa", F.try_divide(2 * (p * s - q * r), (p + q) * (q + s) + (p + r) * (r + s)))
+
+
+# ---------------------------------------------------------------- closing a screening round
+
+def reviewer_values(decisions: DataFrame, answers: DataFrame) -> DataFrame:
+    """``ID, field, reviewer, value``: what every reviewer has entered, answers as sorted labels in one text."""
+    made = decisions.select("ID", "reviewer", F.explode(F.create_map(
+        *[x for f in DECISION_FIELDS for x in (F.lit(f), F.col(f))])).alias("field", "value"))
+    labels = F.filter("answer", lambda label: label != "")
+    given = F.when(F.col("question") == "q12", F.when(F.col("complete"), "True").otherwise("False")).otherwise(
+        F.coalesce(F.array_join(F.array_sort(F.array_distinct(labels)), ", "), F.lit("")))
+    return made.where("value not in ('', 'Undecided')").select("ID", "field", "reviewer", "value").unionByName(
+        answers.where(F.col("question").isin(QUESTIONS)).select(
+            "ID", F.col("question").alias("field"), "reviewer", given.alias("value")))
+
+
+def consolidate_screening(master: DataFrame, values: DataFrame) -> DataFrame:
+    """The master in its own layout with every value that all reviewers agree on, and ``conflicts``.
+
+    Where reviewers differ or have entered nothing, the master's value stays.
+    So does an exclusion reason while the exclusion itself is disputed.
+    ``conflicts`` names the fields in dispute.
+    """
+    fields = values.groupBy("ID", "field").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    differ = F.col("low") != F.col("high")
+    merged = fields.groupBy("ID").agg(  # at most one entry for each field of the form
+        F.map_from_entries(F.collect_list(F.when(~differ, F.struct("field", "low")))).alias("agreed"),
+        F.array_sort(F.collect_list(F.when(differ, F.col("field")))).alias("conflicts"))
+    rows = master.join(merged, "ID", "left").withColumn("conflicts", F.coalesce("conflicts", F.array().cast("array<string>")))
+    new = {f: F.coalesce(F.col("agreed")[f], F.col(f), F.lit("")) for f in [*DECISION_FIELDS, *QUESTIONS]}
+    new["exclusion_reason"] = F.when(
+        F.array_contains("conflicts", "expert_decision"), F.coalesce("exclusion_reason", F.lit(""))
+    ).otherwise(new["exclusion_reason"])
+    return rows.select(*[new[c].alias(c) if c in new else F.col(c) for c in master.columns], "conflicts")
+
+
+def disputed_values(values: DataFrame, consolidated: DataFrame) -> DataFrame:
+    """Every reviewer's value of each field in dispute."""
+    return values.join(consolidated.select("ID", F.explode("conflicts").alias("field")), ["ID", "field"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from litsieve.operators import screening as SC
 from litsieve.operators import synthesis as SY
 from litsieve.session import cut_lineage, fresh_dir
-from litsieve.tables import read_table
+from litsieve.tables import QUESTIONS, read_table
 
 # Standing parameters of the review's summaries.
 RATING_QUESTION = "q14"
@@ -143,3 +143,15 @@ def evidence_gap_map_job(spark: SparkSession, root: str, out: str | None = None)
     found = SY.label_combinations(master)
     found.write.parquet(path)
     return SY.evidence_gap_map(master, spark.read.schema(found.schema).parquet(path))
+
+
+def consolidate_screening_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the merged master and the table of disputed values under ``out``; returns what was merged."""
+    out = out or fresh_dir(spark, "screening-round")
+    master, events = _master(spark, root), _events(spark, root)
+    values = cut_lineage(SC.reviewer_values(SC.apply_decisions(events, master), SC.apply_answers(events, master)))
+    SC.consolidate_screening(master, values).write.parquet(f"{out}/master")
+    merged = spark.read.parquet(f"{out}/master")
+    SC.disputed_values(values, merged).write.parquet(f"{out}/conflicts")
+    answers = F.create_map(*[x for q in QUESTIONS for x in (F.lit(q), F.col(q))])
+    return merged.select("ID", *SC.DECISION_FIELDS, answers.alias("answers"), "conflicts")

@@ -118,3 +118,7 @@ def latest_version_job(spark, root):
 
 def enrich_abstracts_job(spark, root):
     return R.enrich_abstracts(_bib(spark, root), read_table(spark, root, "abstract_lookup"))
+
+
+def complete_records_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.complete_records(read_table(spark, root, "master_records"), read_table(spark, root, "bib_records"))

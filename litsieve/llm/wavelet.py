@@ -42,6 +42,10 @@ WORD_CACHE_ENTRIES = 800_000
 _WORDS = 8  # 64-bit words between two stored counts
 _MAGIC = b"WMX2"
 _HEAD = struct.Struct("<4sIQQ")  # magic, planes, tokens, documents
+_LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
+_KIND = np.zeros(256, dtype=np.uint8)  # 1: ASCII letter, 2: ASCII sign that always stands apart from letters
+_KIND[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = 1
+_KIND[[*b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"]] = 2
 
 
 class WaveletMatrix:
@@ -54,8 +58,9 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray, planes: int) -> WaveletMatrix:
         rows, ones, zeros = [], [], np.zeros(planes, dtype=np.int64)
+        ids = ids.astype(_narrow(planes))
         for level in range(planes):
-            bit = (ids >> (planes - 1 - level) & 1).astype(bool)
+            bit = (ids & ids.dtype.type(1 << (planes - 1 - level))) != 0
             rows.append(_words_of(bit))
             counts = np.bitwise_count(rows[-1]).reshape(-1, _WORDS).sum(axis=1, dtype=np.int64)
             ones.append(np.concatenate([[0], np.cumsum(counts)]))
@@ -130,14 +135,14 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, undoing the planes' sorts from the last to the first."""
-        ids = np.zeros(self.n, dtype=np.uint32)
+        ids = np.zeros(self.n, dtype=_narrow(len(self.planes)))
         for level in reversed(range(len(self.planes))):
             bit = _bits_of(self.planes[level], self.n)
             back = np.empty_like(ids)
             back[~bit] = ids[:self.zeros[level]]
-            back[bit] = ids[self.zeros[level]:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            back[bit] = ids[self.zeros[level]:] | ids.dtype.type(1 << (len(self.planes) - 1 - level))
             ids = back
-        return ids
+        return ids.astype(np.uint32)
 
     def to_bytes(self, ends: np.ndarray) -> bytes:
         """The file: header, zeros per plane, document ends, counts of ones, then every plane, compressed."""
@@ -167,6 +172,11 @@ class WaveletMatrix:
         return cls(n, zeros, parts[2:], list(ones.reshape(planes, -1))), ends
 
 
+def _narrow(planes: int) -> type:
+    """The type for ids while planes are built or read: half as wide is half the memory to move."""
+    return np.uint16 if planes <= 16 else np.uint32
+
+
 def _words_of(bit: np.ndarray) -> np.ndarray:
     packed = np.packbits(bit, bitorder="little")
     return np.pad(packed, (0, -len(packed) % (8 * _WORDS))).view(np.uint64)
@@ -180,37 +190,63 @@ class LibraryWords(dict):
     """Numbers white-space separated words and keeps the ids that the tokenizers library gives each.
 
     The tokenizer must drop white space and merge only within words.  New words
-    are then encoded side by side, with a control character between them whose
-    id shows where the next word begins.
+    are then encoded side by side, each with a control character behind it whose
+    id shows where the word ends.  A word of plain letters is never cut before it
+    is merged, and its last token carries the end-of-word mark, so such words need
+    neither the search for cuts nor a character between them.
     """
 
-    _BETWEEN = b" \x01 "
+    _GROUP = 100  # words encoded as one text
 
     def __init__(self, spec: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         self.library = Tokenizer.from_str(spec)
         rules = json.loads(spec)
-        if [n["type"] for n in rules["normalizer"]["normalizers"]] != ["NFC", "Replace", "Lowercase"]:
+        suffix = rules["model"]["end_of_word_suffix"]
+        if [n["type"] for n in rules["normalizer"]["normalizers"]] != ["NFC", "Replace", "Lowercase"] or not suffix:
             raise ValueError("the tokenizer file asks for steps that this encoder does not have")
-        self._normalizer = self.library.normalizer
+        self._steps = self.library.normalizer, self.library.pre_tokenizer
+        self._spaces = pre_tokenizers.WhitespaceSplit()
+        vocabulary = self.library.get_vocab()
+        self._last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._last[[k for token, k in vocabulary.items() if token.endswith(suffix)]] = True
         self.library.no_padding()
         self.library.no_truncation()
         self._mark, = self.library.encode("\x01", add_special_tokens=False).ids
-        self._special = [t["content"].encode() for t in rules["added_tokens"]]
+        # In any case of letters: another case must not become a special token when case is dropped.
+        self._special = [t["content"].encode().lower() for t in rules["added_tokens"]]
         self._forget()
 
     def _forget(self) -> None:
         self.clear()
         self._new: list[bytes] = []
-        self._ids, self._edges = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+        self._ids = np.zeros(0, dtype=np.uint32)
+        self._first = self._size = np.zeros(0, dtype=np.int64)  # where each word's ids stand
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
         self._new.append(word)
         return number
 
+    def encode_block(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What ``encode`` returns for texts that stand side by side.
+
+        Case is dropped and signs are parted from letters first, as the tokenizer
+        would do later, so that far fewer words differ.
+        """
+        plain = _LOWER[data]
+        composed = np.flatnonzero(data[1:] >= 128)  # a letter may become one with the accent behind it
+        plain[composed] = data[composed]
+        whole = plain.tobytes()
+        if not any(s in whole for s in self._special):
+            kind = _KIND[plain]
+            cuts = np.flatnonzero((kind[1:] ^ kind[:-1]) == 3) + 1
+            data, edges = np.insert(plain, cuts, 32), edges + np.searchsorted(cuts, edges)
+        whole = data.tobytes()
+        return self.encode([whole[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())])
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text begins and ends in them."""
         if len(self) > WORD_CACHE_ENTRIES:
@@ -220,38 +256,50 @@ class LibraryWords(dict):
         number = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=bounds[-1])
         if self._new:
             self._learn()
-        first = self._edges[number]
-        size = self._edges[number + 1] - first
+        first, size = self._first[number], self._size[number]
         ends = np.concatenate([[0], np.cumsum(size)])
         return self._ids[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])], ends[bounds]
 
     def _learn(self) -> None:
         """Encodes the words that are new since the last call."""
         new, self._new = self._new, []
-        found: list[np.ndarray] = [self._ids[:0]] * len(new)
-        plain, other, alone = [], [], []
+        together = b" ".join(new).lower()
+        odd = [s for s in (b"\x01", *self._special) if s in together]
+        letters, plain, other, parts = [], [], [], [self._ids]
+        first, size, at = np.zeros(len(new), dtype=np.int64), np.zeros(len(new), dtype=np.int64), len(self._ids)
         for k, word in enumerate(new):
-            if b"\x01" in word or any(s in word for s in self._special):
-                alone.append(k)
+            if odd and any(s in word.lower() for s in odd):
+                parts.append(np.array(self.library.encode(word.decode(), add_special_tokens=False).ids, dtype=np.uint32))
+                first[k], size[k] = at, len(parts[-1])
+                at += len(parts[-1])
             else:
-                (plain if word.isascii() else other).append(k)
-        for k in alone:
-            found[k] = np.array(self.library.encode(new[k].decode(), add_special_tokens=False).ids, dtype=np.uint32)
-        for chosen in (plain, other):
-            groups = [chosen[at:at + 100] for at in range(0, len(chosen), 100)]
-            texts = [self._BETWEEN.join(new[k] for k in group) for group in groups]
-            if chosen is plain:  # of the normaliser's steps, only lower case changes an ASCII word
-                texts = [text.lower() for text in texts]
-                self.library.normalizer = None
-            coded = self.library.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-            self.library.normalizer = self._normalizer
-            for group, code in zip(groups, coded):
-                ids = np.array(code.ids, dtype=np.uint32)
-                marks = np.flatnonzero(ids == self._mark).tolist()
-                for k, a, b in zip(group, [0, *(m + 1 for m in marks)], [*marks, len(ids)], strict=True):
-                    found[k] = ids[a:b]
-        self._edges = np.concatenate([self._edges, self._edges[-1] + np.cumsum([len(ids) for ids in found])])
-        self._ids = np.concatenate([self._ids, *found])
+                (letters if word.isalpha() else plain if word.isascii() else other).append(k)
+        for chosen in (letters, plain, other):
+            if not chosen:
+                continue
+            ids = self._encode_groups([new[k] for k in chosen], chosen is letters, chosen is not other)
+            ends = np.flatnonzero(self._last[ids] if chosen is letters else ids == self._mark)
+            if len(ends) != len(chosen):
+                raise ValueError("the tokenizer does not keep words apart")
+            starts = np.concatenate([[0], ends[:-1] + 1])
+            first[chosen], size[chosen] = at + starts, ends - starts + (chosen is letters)
+            parts.append(ids)
+            at += len(ids)
+        self._ids = np.concatenate(parts)
+        self._first, self._size = np.concatenate([self._first, first]), np.concatenate([self._size, size])
+
+    def _encode_groups(self, words: list[bytes], letters: bool, plain: bool) -> np.ndarray:
+        """The ids of all words in a row, with a mark behind each unless they are of letters only."""
+        between, behind = (b" ", b"") if letters else (b" \x01 ", b" \x01")
+        texts = [between.join(words[at:at + self._GROUP]) + behind for at in range(0, len(words), self._GROUP)]
+        if plain:  # of the normaliser's steps, only lower case changes an ASCII word
+            texts = [text.lower() for text in texts]
+            self.library.normalizer = None
+        if letters:
+            self.library.pre_tokenizer = self._spaces
+        coded = self.library.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        self.library.normalizer, self.library.pre_tokenizer = self._steps
+        return np.concatenate([np.array(code.ids, dtype=np.uint32) for code in coded])
 
 
 @lru_cache(maxsize=1)
@@ -291,8 +339,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, i
         names, texts, size = [], [], 0
         for batch in batches:
             for block in blocks(batch.column(1)):
-                data, edges = block.data.tobytes(), block.edges
-                ids, cuts = library.encode([data[a:b] for a, b in zip(edges[:-1], edges[1:])])
+                ids, cuts = library.encode_block(block.data, block.edges)
                 coded = [ids[a:b].tobytes() + end for a, b in zip(cuts[:-1], cuts[1:])]
                 names.append(batch.column(0).slice(block.first, len(block)))
                 texts += coded

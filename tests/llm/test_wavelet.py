@@ -38,6 +38,30 @@ def test_words_are_encoded_as_by_the_library(monkeypatch):
             assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_texts_side_by_side_are_encoded_as_by_the_library():
+    with open(bpe.default_tokenizer(), encoding="utf-8") as file:
+        encoder = wavelet.LibraryWords(file.read())
+    rng = np.random.default_rng(4)
+    letters = [*"aBHhI'sSΣ9.,=<|!( \n\x01\u0331\u0338\u0307é漢", "I'LL", "'S", "word", "Word"]
+    special = ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    library = Tokenizer.from_file(bpe.default_tokenizer())
+    for k in range(60):
+        chosen = letters + special * (k % 3 == 0)
+        texts = ["".join(rng.choice(chosen, rng.integers(0, 12))) for _ in range(50)]
+        raw = [t.encode() for t in texts]
+        ids, cuts = encoder.encode_block(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+        for text, a, b in zip(texts, cuts[:-1], cuts[1:], strict=True):
+            assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_case_and_signs_make_no_new_words():
+    with open(bpe.default_tokenizer(), encoding="utf-8") as file:
+        encoder = wavelet.LibraryWords(file.read())
+    text = np.frombuffer(b"Trial (trial) TRIAL, trial. trial; trial: trial! trial", np.uint8)
+    encoder.encode_block(text, np.array([0, len(text)]))
+    assert sorted(encoder) == sorted([b"trial", b"(", b")", b",", b".", b";", b":", b"!"])
+
+
 def test_documents_come_back_in_order(spark, tmp_path):
     texts = {5: "The cat sat.", 1: None, 9: "", 3: "don't " * 50, 4: "The cat sat.", 7: "é 漢字 <|endoftext|>x", 8: "a b"}
     library = Tokenizer.from_file(bpe.default_tokenizer())
